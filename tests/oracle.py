@@ -34,6 +34,8 @@ def _norm(v):
             return None
     except (TypeError, ValueError):
         pass
+    if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
+        return v.tz_convert(None)
     if hasattr(v, "item"):
         return v.item()
     return v
