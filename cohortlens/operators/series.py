@@ -53,11 +53,15 @@ def series_rows(log: DataFrame, key: str = KEY, chunk_rows: int = CHUNK_ROWS) ->
     dropped inside those partitions, so later chunk windows and joins reuse
     this partitioning.
     """
-    rows = (log.where(F.col(key).isNotNull())
+    # log_id, semester and week are never null; stating it keeps both branches
+    # of the chunk join on identical scans, so the one shuffle is reused.
+    chunk = F.floor(F.col("log_id") / F.lit(chunk_rows)).cast("long")
+    rows = (log.where(F.col(key).isNotNull() & F.col("semester").isNotNull() & F.col("week").isNotNull()
+                      & chunk.isNotNull())
             .select("log_id", key, "semester", "week", "subject",
                     unit_fraction(F.col("attendance_pct")).alias("v"),
                     "recorded_at",
-                    F.floor(F.col("log_id") / F.lit(chunk_rows)).cast("long").alias("chunk")))
+                    chunk.alias("chunk")))
     cols = chunk_columns(key)
     return rows.repartition(*cols).dropDuplicates(cols + ["log_id"])
 
