@@ -27,6 +27,7 @@ aggregation, which is skew-safe by construction.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,20 +164,22 @@ def run_table(indexed: DataFrame, key: str = KEY) -> DataFrame:
     """One row per entity: longest low run, number of runs and the latest run's length.
 
     Low rows of one run share ``g = i - low_before``; ``g`` grows from run to
-    run, so the latest run is the one with the largest ``g``.
+    run, so the latest run is the one with the largest ``g``. Other rows fall
+    into one ``g = NULL`` group per entity, so every entity appears after a
+    single two-level aggregation (no distinct keys, no join).
     """
-    runs = (indexed.where(F.col("is_low") == 1)
-            .groupBy(key, (F.col("i") - F.col("low_before")).alias("g"))
-            .agg(F.count(F.lit(1)).alias("run_len")))
-    return runs.groupBy(key).agg(F.max("run_len").alias("att_max_streak"),
-                                 F.count(F.lit(1)).alias("low_runs"),
-                                 F.max_by("run_len", "g").alias("latest_run"))
+    g = F.when(F.col("is_low") == 1, F.col("i") - F.col("low_before"))
+    runs = indexed.groupBy(key, g.alias("g")).agg(F.count(F.lit(1)).alias("run_len"))
+    is_run = F.col("g").isNotNull()
+    return runs.groupBy(key).agg(
+        F.coalesce(F.max(F.when(is_run, F.col("run_len"))), F.lit(0)).cast("long").alias("att_max_streak"),
+        F.count(F.when(is_run, F.lit(1))).alias("low_runs"),
+        F.coalesce(F.max_by(F.when(is_run, F.col("run_len")), F.when(is_run, F.col("g"))), F.lit(0))
+        .cast("long").alias("latest_run"))
 
 
 def with_runs(per_key: DataFrame, indexed: DataFrame, key: str = KEY) -> DataFrame:
-    runs = run_table(indexed, key)
-    out = per_key.join(runs, key, "left")
-    return out.fillna(0, subset=["att_max_streak", "low_runs", "latest_run"])
+    return per_key.join(run_table(indexed, key), key, "left")
 
 
 # ------------------------------------------------------------ public blocks
@@ -293,13 +296,11 @@ def position_features(indexed: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def low_attendance_streak(indexed: DataFrame, key: str = KEY) -> DataFrame:
-    keys = indexed.select(key).distinct()
-    return with_runs(keys, indexed, key).select(key, "att_max_streak")
+    return run_table(indexed, key).select(key, "att_max_streak")
 
 
 def low_streak_runs(indexed: DataFrame, key: str = KEY) -> DataFrame:
-    keys = indexed.select(key).distinct()
-    return with_runs(keys, indexed, key).select(key, "low_runs", "latest_run")
+    return run_table(indexed, key).select(key, "low_runs", "latest_run")
 
 
 def attendance_features(rows: DataFrame, indexed: DataFrame, subjects: list[str] | None = None,
@@ -310,6 +311,7 @@ def attendance_features(rows: DataFrame, indexed: DataFrame, subjects: list[str]
     few ``agg`` calls as possible; semester and subject features need their
     own finer grouping first.
     """
+    indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
     base = indexed.groupBy(key).agg(*summary_aggs(), *share_aggs(), *moment_aggs(), *position_aggs())
     base = with_runs(base, indexed, key)
     out = (base.join(attendance_quantiles(rows, key), key, "left")

@@ -6,6 +6,7 @@ tables) that states the same result row by row; the tests compare the two.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -295,7 +296,7 @@ def disengaging_students(spark: SparkSession, root: str) -> DataFrame:
     table; the student records only contribute the programme, joined last on
     the small per-student result.
     """
-    indexed = _indexed(spark, root)
+    indexed = _indexed(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     base = indexed.groupBy("student_id").agg(
         F.avg("v").alias("att_mean"),
         (F.count_if(F.col("v") < 0.75) / F.count(F.lit(1))).alias("below_75"),
