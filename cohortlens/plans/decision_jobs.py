@@ -466,3 +466,30 @@ def intervention_watchlist(spark: SparkSession, root: str) -> DataFrame:
     decline = S.semester_decline(rows).select("student_id", "sem_decline", "is_declining")
     return (high.join(hits, "student_id", "left").join(decline, "student_id", "left")
             .select("student_id", "prob_high", "risk_hits", "sem_decline", "is_declining"))
+
+
+INTERVENTION_WATCHLIST_SQL = SUBMISSION_SQL + f"""
+, sub AS (
+  SELECT u.student_id, {_argmax3('a / (a + b + c)', 'b / (a + b + c)', 'c / (a + b + c)')}::INTEGER AS cls,
+         c / (a + b + c) AS prob_high
+  FROM (SELECT DISTINCT student_id FROM unlabelled_students) u JOIN sc USING (student_id)
+), docs AS (
+  SELECT student_id, string_agg(coalesce(note_text, ''), ' ' ORDER BY note_id) AS d
+  FROM (SELECT DISTINCT * FROM counsellor_notes) GROUP BY student_id
+), hits AS (
+  SELECT student_id, count(*) FILTER (WHERE polarity = 'risk' AND contains(lower(d), term))::INTEGER AS risk_hits
+  FROM docs, keyword_lexicon GROUP BY student_id
+), ser AS (
+  SELECT DISTINCT log_id, student_id, semester,
+         CASE WHEN isnan(attendance_pct) OR attendance_pct < 0 OR attendance_pct > 1 THEN NULL ELSE attendance_pct END AS v
+  FROM attendance_log WHERE student_id IS NOT NULL
+), sm AS (SELECT student_id, semester, avg(v) AS m FROM ser GROUP BY 1, 2),
+dec AS (
+  SELECT student_id, CASE WHEN count(*) = 1 THEN 0.0 ELSE arg_min(m, semester) - arg_max(m, semester) END AS sem_decline
+  FROM sm GROUP BY 1
+)
+SELECT sub.student_id, sub.prob_high, hits.risk_hits, dec.sem_decline,
+       CASE WHEN dec.student_id IS NULL THEN NULL WHEN round(dec.sem_decline, 9) > 0 THEN 1 ELSE 0 END AS is_declining
+FROM sub LEFT JOIN hits USING (student_id) LEFT JOIN dec USING (student_id)
+WHERE sub.cls = 2
+"""
