@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm import words
@@ -236,3 +236,17 @@ def group_documents(docs: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document; one document of each group is kept."""
     return group_documents(read_table(spark, root, "documents"))
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay: one document of each near-duplicate group.
+
+    Of rows that repeat an id one stays; rows without an id all stay.
+    """
+    groups = stage(group_documents(docs).select("doc_id", "kept"), "groups").where("doc_id is not null")
+    gone = groups.where(~F.col("kept")).select("doc_id").distinct()
+    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    singles = docs.join(gone.unionByName(repeated), "doc_id", "left_anti").select(*docs.columns)
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy(*docs.columns))
+    twins = docs.join(repeated, "doc_id", "left_semi").withColumn("_number", number).where("_number = 1")
+    return singles.unionByName(twins.select(*docs.columns))

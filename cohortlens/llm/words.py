@@ -20,8 +20,8 @@ GROUP_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _BYTE_VALUE = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64)
-_LOWER = np.arange(256)
-_LOWER[65:91] += 32
+LOWER = np.arange(256)
+LOWER[65:91] += 32
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -41,7 +41,7 @@ class Words:
     def hashes(self, lower: bool = False) -> np.ndarray:
         """One 64-bit hash per word; ``lower`` treats A-Z as a-z."""
         power, inverse = powers(len(self.data) + 1)
-        value = _BYTE_VALUE[_LOWER] if lower else _BYTE_VALUE
+        value = _BYTE_VALUE[LOWER] if lower else _BYTE_VALUE
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum(value[self.data] * power[:len(self.data)], out=sums[1:])
         return mix((sums[self.end] - sums[self.start]) * inverse[self.start])
