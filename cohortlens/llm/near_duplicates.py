@@ -36,8 +36,9 @@ REGISTERS = BANDS * BAND_REGISTERS
 BASE, RATE, TOP = 1.001, 20.0, 65_535
 #: Rates this many standard errors below the limit still go to the exact check.
 MARGIN = 4.0
+LOWEST_RATE = PERCENT / 100 - MARGIN * math.sqrt(PERCENT / 100 * (1 - PERCENT / 100) / REGISTERS)
 #: Buckets up to this size are compared by a join, larger ones in blocks.
-JOIN_BUCKET, BLOCK = 64, 1024
+JOIN_BUCKET, BLOCK = 64, 512
 
 _MULTIPLIERS = np.random.default_rng(7_919).integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -118,9 +119,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _likely(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> np.ndarray:
     unpack = lambda s: np.frombuffer(b"".join(s), dtype=np.uint16).reshape(-1, REGISTERS)
-    limit = PERCENT / 100
-    rate = estimate_similarity(unpack(a), unpack(b), size_a.to_numpy(float), size_b.to_numpy(float))
-    return rate >= limit - MARGIN * math.sqrt(limit * (1 - limit) / REGISTERS)
+    return estimate_similarity(unpack(a), unpack(b), size_a.to_numpy(float), size_b.to_numpy(float)) >= LOWEST_RATE
 
 
 def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -155,8 +154,46 @@ def _central_pairs(members: DataFrame) -> DataFrame:
         F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
 
-def _split_pairs(members: DataFrame, component: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Likely pairs inside a bucket whose members still lie in different components."""
+def _first_common_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """First band in which each row of ``a`` agrees with the sketch ``b``."""
+    same = (a == b).reshape(len(a), BANDS, BAND_REGISTERS).all(axis=2)
+    return np.where(same.any(axis=1), same.argmax(axis=1), -1)
+
+
+def _compare_block(x: pd.DataFrame) -> pd.DataFrame:
+    """Links between different components of one block of a large bucket, one for each document and component.
+
+    Partners are tried on their full sets, the likeliest first, until one is close enough.
+    """
+    sketch = np.frombuffer(b"".join(x.sketch), dtype=np.uint16).reshape(-1, REGISTERS)
+    ids, component, own, size = (x[c].to_numpy() for c in ("id", "component", "own", "n_shingles"))
+    sets, links = x.shingles.to_numpy(), []
+    common = np.flatnonzero((sketch == sketch[0]).reshape(len(x), BANDS, BAND_REGISTERS).all(axis=2).all(axis=0))
+    for row in np.flatnonzero(own == x.i.iat[0]):
+        others = np.flatnonzero((own == x.j.iat[0]) & (component != component[row])
+                                & ((ids > ids[row]) | (own != own[row])))
+        # A pair that also meets in an earlier band is compared there.
+        others = others[np.isin(_first_common_band(sketch[others], sketch[row]), common)]
+        if not len(others):
+            continue
+        rate = estimate_similarity(np.broadcast_to(sketch[row], (len(others), REGISTERS)), sketch[others],
+                                   np.full(len(others), float(size[row])), size[others].astype(float))
+        tied = set()
+        for n in np.argsort(-rate, kind="stable"):
+            if rate[n] < LOWEST_RATE:
+                break
+            other = others[n]
+            if component[other] in tied:
+                continue
+            shared = size[row] + size[other] - len(np.union1d(sets[row], sets[other]))
+            if 100 * shared >= PERCENT * (size[row] + size[other] - shared):
+                tied.add(component[other])
+                links.append(sorted((ids[row], ids[other])))
+    return pd.DataFrame(np.array(links, dtype=np.int64).reshape(-1, 2), columns=["a", "b"])
+
+
+def _split_links(members: DataFrame, component: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Further links inside buckets whose members still lie in different components."""
     rows = members.join(component.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", "n", F.coalesce("component", "id").alias("component"))
     mixed = rows.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where(
@@ -168,32 +205,15 @@ def _split_pairs(members: DataFrame, component: DataFrame, sketches: DataFrame)
         "x.id < y.id and x.component != y.component").select(
         F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
-    large = rows.where(F.col("n") > JOIN_BUCKET).join(
-        sketches.select(F.col("doc_id").alias("id"), "sketch", "n_shingles"), "id")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    large = (large.withColumn("own", own)
+    large = (rows.where(F.col("n") > JOIN_BUCKET)
+             .withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
-
-    def compare(x: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        sketch = np.frombuffer(b"".join(x.sketch), dtype=np.uint16).reshape(-1, REGISTERS)
-        ids, component, own = x.id.to_numpy(), x.component.to_numpy(), x.own.to_numpy()
-        for row in np.flatnonzero(own == x.i.iat[0]):
-            others = np.flatnonzero((own == x.j.iat[0]) & (component != component[row])
-                                    & ((ids > ids[row]) | (own != own[row])))
-            others = others[(sketch[others] == sketch[row]).mean(axis=1) > PERCENT / 200]
-            if len(others):
-                same = x.iloc[np.full(len(others), row)]
-                partner = x.iloc[others]
-                good = _likely(same.sketch, partner.sketch, same.n_shingles, partner.n_shingles)
-                found.append(np.stack([np.full(good.sum(), ids[row]), ids[others[good]]], axis=1))
-        pairs = np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64)
-        return pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
-
-    blockwise = large.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long").distinct()
-    return likely_pairs(joined, sketches).unionByName(blockwise).distinct()
+             .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+             .join(sketches.select(F.col("doc_id").alias("id"), "sketch", "n_shingles"), "id")
+             .join(sets.withColumnRenamed("doc_id", "id"), "id"))
+    blockwise = large.groupBy("key", "i", "j").applyInPandas(_compare_block, "a long, b long")
+    return confirmed_pairs(likely_pairs(joined, sketches), sets).unionByName(blockwise).distinct()
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
@@ -219,8 +239,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
 
     chosen = chosen.dropDuplicates(["doc_id"])
     links = stage(confirmed_pairs(likely_pairs(_central_pairs(members), chosen), sets), "links")
-    rest = _split_pairs(members, connected_components(links), chosen)
-    more = stage(confirmed_pairs(rest, sets), "links")
+    more = stage(_split_links(members, connected_components(links), chosen, sets), "links")
     # Repeated ids can tie classes together even without a link.
     twins = usable.join(classes, ["set_a", "set_b"]).where("doc_id != class_id").groupBy("doc_id").agg(
         F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a != b").select("a", "b")
