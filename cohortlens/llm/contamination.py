@@ -36,17 +36,17 @@ UNITS = ("mm cm m km mg g kg ml l inch inches foot feet yard yards mile miles ou
 #: after a number; the value stays behind the mark.
 MARKS = (
     (r"[#@~]+", "-"),
-    (r"(?<=\p{Ll}[,;]\x20|[\p{Ll}\p{Nd}]\x20)\p{Lu}[\p{L}\p{Nd}'’\-]*", "@$0"),
-    (r"(?<![^\x20\x09-\x0D])[^\p{L}\p{Nd}@\x20\x09-\x0D]*\p{Nd}[^\x20\x09-\x0D]*", "#$0"),
+    (r"\x20(?<=[\p{Ll}\p{Nd}][,;]?\x20)(?=\p{Lu})", " @"),
+    (r"(?<![^\x20\x09-\x0D])(?=[^\p{L}@\x20\x09-\x0D]*\p{Nd})", "#"),
     (r"[^\p{L}\p{M}\p{Nd}#@~\x20\x09-\x0D]+", ""),
 )
-UNIT = r"(?<=#[\p{L}\p{Nd}]{1,40}\x20)(?=(?:" + "|".join(UNITS) + r")(?![\p{L}\p{Nd}]))"
+UNIT = (r"(#[\p{L}\p{Nd}]+\x20)(?=(?:" + "|".join(UNITS) + r")(?![\p{L}\p{Nd}]))", "$1~")
 
 
 def marked(text: Column) -> Column:
     """The text in lower case without punctuation, each number, name and unit behind its mark."""
     plain = reduce(lambda t, mark: F.regexp_replace(t, *mark), MARKS, text)
-    return F.regexp_replace(F.lower(plain), UNIT, "~")
+    return F.regexp_replace(F.lower(plain), *UNIT)
 
 
 def words_of(marked_text: Column) -> Column:
@@ -55,24 +55,28 @@ def words_of(marked_text: Column) -> Column:
 
 def template(marked_text: Column) -> Column:
     """Leave only the marks of numbers, names and units."""
-    return F.regexp_replace(marked_text, r"(?<=[#@~])[\p{L}\p{M}\p{Nd}]+", "")
+    return F.regexp_replace(marked_text, r"([#@~])[\p{L}\p{M}\p{Nd}]+", "$1")
 
 
-def window_keys(template_words: Column, length: Column | int) -> Column:
-    """Hash of every window of ``length`` words, in order; null for shorter texts."""
+def word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def window_keys(hashes: Column, length: Column | int) -> Column:
+    """Hash of every window of ``length`` word hashes, in order; null for shorter texts."""
     length = F.lit(length) if isinstance(length, int) else length
-    starts = F.when(F.size(template_words) >= length, F.sequence(F.lit(1), F.size(template_words) - length + 1))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(template_words, i, length)))
+    starts = F.when(F.size(hashes) >= length, F.sequence(F.lit(1), F.size(hashes) - length + 1))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, length)))
 
 
 def _windows(texts: DataFrame, length: Column | int, *keep: str) -> DataFrame:
     """``keep..., position, key, slots`` of every window; slots are its marked words."""
     texts = texts.select(*keep, marked(F.col("text")).alias("marked"))
     texts = texts.select(*keep, words_of(F.col("marked")).alias("words"),
-                         words_of(template(F.col("marked"))).alias("template"))
+                         word_hashes(words_of(template(F.col("marked")))).alias("hashes"))
     length = F.lit(length) if isinstance(length, int) else length
     is_slot = lambda w: F.substring(w, 1, 1).isin("#", "@", "~")
-    return (texts.select(*keep, "words", F.posexplode(window_keys(F.col("template"), length)).alias("position", "key"))
+    return (texts.select(*keep, "words", F.posexplode(window_keys(F.col("hashes"), length)).alias("position", "key"))
             .withColumn("slots", F.filter(F.slice("words", F.col("position") + 1, length), is_slot))
             .drop("words"))
 
@@ -101,10 +105,10 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, coverage: float =
     fit = F.broadcast if small else lambda df: df
 
     keys = items.select("length", "key").distinct()
-    plain = docs.select("doc_id", words_of(template(marked(F.col("text")))).alias("words"))
+    plain = docs.select("doc_id", word_hashes(words_of(template(marked(F.col("text"))))).alias("hashes"))
     if not lengths:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, coverage double")
-    hits = [plain.select("doc_id", F.explode(window_keys(F.col("words"), n)).alias("key"))
+    hits = [plain.select("doc_id", F.explode(window_keys(F.col("hashes"), n)).alias("key"))
             .join(fit(keys.where(F.col("length") == n).select("key")), "key", "left_semi").select("doc_id")
             for n in lengths]
     suspects = stage(reduce(DataFrame.unionByName, hits).distinct(), "suspects")
