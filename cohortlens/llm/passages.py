@@ -121,7 +121,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     for level in range(len(lengths)):
         if hits is not None:
             rows = docs.join(hits, "doc_id").mapInArrow(_extend(lengths, level), "key long, check long, doc_id long")
-            hits = stage(_repeated(stage(rows, "windows"), ["key", "check"], level == len(lengths) - 1), "repeats")
+            hits = stage(_repeated(rows, ["key", "check"], level == len(lengths) - 1), "repeats")
         elif len(lengths) > 1:
             rows = docs.mapInArrow(_choose_anchors(*lengths[:2]), "key long, doc_id long")
             hits = stage(_repeated(rows, ["key"], False), "repeats")
