@@ -140,9 +140,8 @@ def test_mix_meets_capped_targets(spark):
         assert abs(taken[s] - targets[s]) <= 30
     assert got.copies.between(0, 2).all()
     again = mixing.mix(docs.repartition(7), weights).toPandas()
-    key = ["doc_id", "size", "copies"]
-    assert again[key].sort_values(key).values.tolist() == got[key].sort_values(key).fillna(-1).where(got.doc_id.notna(), None).values.tolist() \
-        or sorted(map(str, again[key].values.tolist())) == sorted(map(str, got[key].values.tolist()))
+    rows_of = lambda x: sorted(map(str, x[["doc_id", "size", "copies"]].values.tolist()))
+    assert rows_of(again) == rows_of(got)
 
 
 def test_questions_with_other_values_are_found(spark):
