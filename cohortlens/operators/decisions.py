@@ -135,7 +135,10 @@ def macro_f1(pairs: DataFrame, by: list[str], label: str = LABEL, pred: str = "p
     per_class = (conf.select(*by, F.explode(parts).alias("x")).select(*by, "x.*")
                  .groupBy(*by, "c").agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn")))
     f1 = 2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn"))
-    return per_class.groupBy(*by).agg(F.avg(f1).alias("macro_f1"))
+    # Summed in the order of the classes: equal predictions give exactly equal scores, so ties are seen.
+    scores = per_class.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("c", f1.alias("f1")))).alias("f1s"))
+    total = F.aggregate("f1s.f1", F.lit(0.0), lambda a, x: a + x)
+    return scores.select(*by, (total / F.size("f1s")).alias("macro_f1"))
 
 
 def classification_report(pairs: DataFrame, label: str = LABEL, pred: str = "predicted",

@@ -294,12 +294,12 @@ SELECT t1 AS medium_multiplier, t2 AS high_multiplier, macro_f1,
 
 
 def submission(spark: SparkSession, root: str) -> DataFrame:
-    """Final class per distinct unlabelled student after the tuned multipliers."""
+    """Final class per distinct unlabelled student after the tuned multipliers; null if any model is missing."""
     fin, _ = _final(spark, root)
     best = _grid(fin).orderBy(F.desc("macro_f1"), "t1", "t2").first()
     t1, t2 = (best["t1"], best["t2"]) if best is not None else (1.0, 1.0)
     rw = D.reweight(D.vec("final"), F.lit(t1), F.lit(t2))
-    scored = fin.select("student_id", D.argmax(rw).alias("dropout_risk"), rw[2].alias("prob_high"))
+    scored = fin.where(D.has_models(D.ALL_MODELS)).select("student_id", D.argmax(rw).alias("dropout_risk"), rw[2].alias("prob_high"))
     return _unlabelled_ids(spark, root).join(scored, "student_id", "left")
 
 
@@ -315,7 +315,7 @@ SUBMISSION_SQL = WIDE_SQL + _grid_sql() + """
 , best AS (SELECT t1, t2 FROM gs ORDER BY macro_f1 DESC, t1, t2 LIMIT 1),
 sc AS (
   SELECT student_id, final__prob_low AS a, final__prob_medium * best.t1 AS b, final__prob_high * best.t2 AS c
-  FROM fin, best
+  FROM fin, best WHERE """ + HAVE_ALL_SQL + """
 )
 """
 

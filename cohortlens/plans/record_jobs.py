@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ def _labelled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def output_dir(spark: SparkSession, name: str, out: str | None = None) -> str:
-    """Where a job writes its tables: ``out`` if given, else below the checkpoint folder."""
-    return out if out else os.path.join(checkpoint_dir(spark), "cohortlens", name)
+    """Where a job writes its tables: ``out`` if given, else a new folder below the checkpoint folder."""
+    return out if out else os.path.join(checkpoint_dir(spark), "cohortlens", f"{name}-{uuid.uuid4().hex}")
 
 
 # Distinct students of both tables; a student in both is taken from the labelled table.

@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.sources.files import exists
+
 STUDENT_TABLES = ("labelled_students", "unlabelled_students")
 DATA_TABLES = ("labelled_students", "unlabelled_students", "attendance_log",
                "counsellor_notes")
+#: CSV cells that mean a missing value, besides the empty cell.
+MISSING_CELLS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                 "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 LEXICON_TABLES = ("keyword_lexicon", "valence_lexicon", "stop_words")
 
 
@@ -28,7 +33,7 @@ def read_table(spark: SparkSession, root: str, name: str,
     """Scan ``<root>/<name>.parquet`` (or ``<name>.csv`` when only that exists)."""
     path = table_path(root, name)
     csv_path = os.path.join(root, f"{name}.csv")
-    if not os.path.exists(path) and os.path.exists(csv_path):
+    if not exists(spark, path) and exists(spark, csv_path):
         return read_csv(spark, csv_path, schema=schema)
     reader = spark.read
     if schema is not None:
@@ -36,15 +41,30 @@ def read_table(spark: SparkSession, root: str, name: str,
     return reader.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multiline: bool = False) -> DataFrame:
-    """CSV with a header; NA-like cells become NULL and NaN doubles become NULL."""
-    reader = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", multiline)
-              .option("nullValue", "").option("nanValue", "NaN"))
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    return nan_to_null(df)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """CSV with a header; quoted cells may hold commas, quotes and line breaks.
+
+    Empty cells and those of ``MISSING_CELLS`` become NULL, all other text stays
+    as it is. Without a schema, a column whose cells all read as whole numbers,
+    numbers or timestamps gets that type.
+    """
+    cells = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    cells = cells.select(*[F.when(~F.col(f"`{c}`").isin("", *MISSING_CELLS), F.col(f"`{c}`")).alias(c)
+                           for c in cells.columns])
+    types = {f.name: f.dataType.simpleString() for f in schema.fields} if schema else _cell_types(cells)
+    return cells.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in (types if schema else cells.columns)])
+
+
+def _cell_types(cells: DataFrame) -> dict[str, str]:
+    """The narrowest type that every cell of a column fits, from one pass over the table."""
+    kinds = ("bigint", "double", "timestamp")
+    fits = [F.bool_and(F.col(f"`{c}`").isNull() | F.col(f"`{c}`").try_cast(k).isNotNull()).alias(f"{i}_{k}")
+            for i, c in enumerate(cells.columns) for k in kinds]
+    some = [F.count(f"`{c}`").alias(f"{i}_n") for i, c in enumerate(cells.columns)]
+    row = cells.agg(*fits, *some).first()
+    return {c: next((k for k in kinds if row[f"{i}_n"] and row[f"{i}_{k}"]), "string")
+            for i, c in enumerate(cells.columns)}
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:

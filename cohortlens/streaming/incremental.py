@@ -1,17 +1,15 @@
 """Incremental (Structured Streaming) versions of the attendance and notes summaries.
 
-Each job reads its table as a file stream, drops redelivered rows with a
-watermarked de-duplication on the delivery id, keeps exact per-key
-aggregates in the streaming state store, and writes the keys changed by each
-micro-batch into an *upsert log*: one folder per batch id, overwritten when
-a batch is replayed, so a restart after a failure neither loses nor
-double-counts rows. The current table is the newest row of every key
-(:func:`read_upserts`).
-
-Redeliveries must arrive within ``dedup_delay`` of the original's event
-time (the promise is "a little later in the file"); state for older ids is
-released, so the state stays bounded by the ids of that window plus one row
-per key.
+Each job reads its table as a file stream, drops redelivered rows by their
+delivery id, keeps exact per-key aggregates in the streaming state store, and
+writes the keys changed by each micro-batch into an *upsert log*: one folder per
+batch id, overwritten when a batch is replayed, so a restart after a failure
+neither loses nor double-counts rows. The current table is the newest row of
+every key (:func:`read_upserts`).
+
+Rows count whenever they arrive: there is no watermark, so neither late originals
+nor late redeliveries change the result. The price is one state entry per
+delivery id, which RocksDB keeps on the executors' disks.
 """
 
 from __future__ import annotations
@@ -26,25 +24,27 @@ from pyspark.sql import types as T
 from cohortlens.functions.columns import norm_category, unit_fraction
 from cohortlens.operators import text as X
 from cohortlens.session import checkpoint_dir
+from cohortlens.sources.files import is_file
 from cohortlens.sources.tables import read_table, table_path
 
-DEDUP_DELAY = "30 days"
-MAX_STREAM_TERMS = 1000
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+WEEK = ["semester", "week", "subject"]
 
 
-def stream_source(path: str) -> str:
+def stream_source(spark: SparkSession, path: str) -> str:
     """A file-stream source for ``path``, which may be one file or a folder of files.
 
     The file source watches folders, so a single file is named by a glob
     that matches only itself.
     """
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
 
 def _stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
-    path = stream_source(path)
+    path = stream_source(spark, path)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -67,7 +67,13 @@ def _upsert_writer(path: str):
 
 
 def _run(query_builder, checkpoint: str, wait: bool = True):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    conf = query_builder._spark.conf
+    before = conf.get(PROVIDER)
+    conf.set(PROVIDER, ROCKSDB)
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(PROVIDER, before)
     if wait:
         q.awaitTermination()
     return q
@@ -76,19 +82,18 @@ def _run(query_builder, checkpoint: str, wait: bool = True):
 def _folders(spark: SparkSession, name: str, source: str, out: str | None,
              state: str | None) -> tuple[str, str]:
     """Output table and stream state folders; by default one pair per source."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     base = out or os.path.join(checkpoint_dir(spark), "cohortlens", f"{name}_{tag}")
     return os.path.join(base, "table"), state or os.path.join(base, "_state")
 
 
 def attendance_summary_stream(spark: SparkSession, source: str, out: str, state: str,
-                              max_files: int | None = None, dedup_delay: str = DEDUP_DELAY):
+                              max_files: int | None = None):
     """Start (and wait for) the per-student running summary over ``source``."""
     schema = spark.read.parquet(source).schema
     s = _stream(spark, source, schema, max_files)
     rows = (s.where(F.col("student_id").isNotNull())
-            .withWatermark("recorded_at", dedup_delay)
-            .dropDuplicatesWithinWatermark(["log_id"])
+            .dropDuplicates(["log_id"])
             .withColumn("v", unit_fraction(F.col("attendance_pct"))))
     agg = rows.groupBy("student_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count("v").alias("att_count"), F.avg("v").alias("att_mean"),
@@ -120,43 +125,30 @@ FROM s GROUP BY student_id
 
 
 def weekly_attendance_stream(spark: SparkSession, source: str, out: str, state: str,
-                             max_files: int | None = None, dedup_delay: str = DEDUP_DELAY):
-    """Per (semester, week, subject, student) running counts, then the changed weekly rows.
+                             max_files: int | None = None):
+    """Running totals per semester, week and subject, and in a second stream their distinct students.
 
-    Distinct students per group cannot be a second streaming aggregate, so
-    the stream keeps exact per-pair counts; each batch upserts its changed
-    pairs and re-derives the weekly rows of the groups it touched from the
-    current pair state.
+    Each stream keeps its own state and upsert log, so no batch reads earlier ones.
     """
     schema = spark.read.parquet(source).schema
-    s = _stream(spark, source, schema, max_files)
-    rows = (s.where(F.col("student_id").isNotNull())
-            .withWatermark("recorded_at", dedup_delay)
-            .dropDuplicatesWithinWatermark(["log_id"])
-            .withColumn("v", unit_fraction(F.col("attendance_pct")))
-            .withColumn("subject", norm_category(F.col("subject"))))
-    pairs = rows.groupBy("semester", "week", "subject", "student_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("v").alias("n_v"), F.sum("v").alias("sum_v"),
-        F.count_if(F.col("v") < 0.75).alias("n_low"))
-    pair_log = os.path.join(out, "_pairs")
-    weekly_log = os.path.join(out, "weekly")
-    group = ["semester", "week", "subject"]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(os.path.join(pair_log, f"batch_id={batch_id}")))
-        touched = batch.select(*group).distinct()
-        current = read_upserts(batch.sparkSession, pair_log, group + ["student_id"])
-        current = current.join(touched, [current[c].eqNullSafe(touched[c]) for c in group], "left_semi")
-        weekly = current.groupBy(*group).agg(
-            F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("students"),
-            (F.sum("sum_v") / F.sum("n_v")).alias("mean_attendance"),
-            (F.sum("n_low") / F.sum("rows")).alias("below_75"))
-        (weekly.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(os.path.join(weekly_log, f"batch_id={batch_id}")))
-
-    writer = pairs.writeStream.outputMode("update").foreachBatch(write)
-    return _run(writer, state)
+    known = _stream(spark, source, schema, max_files).where(F.col("student_id").isNotNull()).withColumn(
+        "subject", norm_category(F.col("subject")))
+    v = unit_fraction(F.col("attendance_pct"))
+    totals = known.dropDuplicates(["log_id"]).withColumn("v", v).groupBy(*WEEK).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("v").alias("mean_attendance"),
+        (F.count_if(F.col("v") < 0.75) / F.count(F.lit(1))).alias("below_75"))
+    students = known.select(*WEEK, "student_id").dropDuplicates().groupBy(*WEEK).agg(
+        F.count(F.lit(1)).alias("students"))
+    for name, table in (("totals", totals), ("students", students)):
+        writer = table.writeStream.outputMode("update").foreachBatch(_upsert_writer(os.path.join(out, name)))
+        _run(writer, os.path.join(state, name))
+
+
+def read_weekly_attendance(spark: SparkSession, path: str) -> DataFrame:
+    """Current weekly table from the logs of both streams."""
+    logs = [read_upserts(spark, os.path.join(path, name), WEEK) for name in ("totals", "students")]
+    both = logs[0].unionByName(logs[1], allowMissingColumns=True)
+    return both.groupBy(*WEEK).agg(*[F.max(c).alias(c) for c in ("rows", "students", "mean_attendance", "below_75")])
 
 
 def stream_weekly_attendance(spark: SparkSession, root: str, out: str | None = None,
@@ -165,8 +157,7 @@ def stream_weekly_attendance(spark: SparkSession, root: str, out: str | None = N
     source = source or table_path(root, "attendance_log")
     table, st = _folders(spark, "stream_weekly_attendance", source, out, state)
     weekly_attendance_stream(spark, source, table, st)
-    cur = read_upserts(spark, os.path.join(table, "weekly"), ["semester", "week", "subject"])
-    return cur.select("semester", "week", "subject", "rows", "students", "mean_attendance", "below_75")
+    return read_weekly_attendance(spark, table)
 
 
 STREAM_WEEKLY_ATTENDANCE_SQL = """
@@ -183,18 +174,18 @@ FROM s GROUP BY semester, week, subject
 
 
 def notes_keywords_stream(spark: SparkSession, source: str, terms: dict[str, list[str]], out: str,
-                          state: str, max_files: int | None = None, dedup_delay: str = DEDUP_DELAY):
+                          state: str, max_files: int | None = None):
     """Per-student note count and which lexicon terms any note contains.
 
     Term presence is one ``max`` flag per term (the lexicon is a fixed,
     size-checked list), so the state per student is a few bytes per term.
     """
     all_terms = [(p, t) for p in ("risk", "positive") for t in terms.get(p, [])]
-    if len(all_terms) > MAX_STREAM_TERMS:
-        raise ValueError(f"more than {MAX_STREAM_TERMS} lexicon terms for the streaming summary")
+    if len(all_terms) > X.MAX_LEXICON:
+        raise ValueError(f"more than {X.MAX_LEXICON} lexicon terms")
     schema = spark.read.parquet(source).schema
     s = _stream(spark, source, schema, max_files)
-    notes = (s.withWatermark("written_at", dedup_delay).dropDuplicatesWithinWatermark(["note_id"])
+    notes = (s.dropDuplicates(["note_id"])
              .withColumn("_low", F.lower(F.col("note_text"))))
     flags = [F.max(F.coalesce((F.instr(F.col("_low"), t) > 0).cast("int"), F.lit(0))).alias(f"_{i}")
              for i, (_, t) in enumerate(all_terms)]

@@ -1,4 +1,8 @@
-"""Streaming summaries: delivered in several files and restarted midway, they equal the batch result."""
+"""Streaming summaries equal the batch result, in whatever order the files come.
+
+The newest rows arrive first, the stream restarts midway, and the first file is
+delivered again at the end, long after its rows were recorded.
+"""
 
 import os
 import tempfile
@@ -29,8 +33,10 @@ def _staged(spark, run, table, order, parts=4):
     files = _split(os.path.join(sf_dir("sf0.01"), f"{table}.parquet"), stage, order, parts)
     out, state = os.path.join(work, "out"), os.path.join(work, "state")
     # First half of the deliveries, then a restart on the same state with the rest.
+    files = files[::-1] + files[-1:]
+    parts = len(files)
     for k, f in enumerate(files):
-        with open(f, "rb") as a, open(os.path.join(src, os.path.basename(f)), "wb") as b:
+        with open(f, "rb") as a, open(os.path.join(src, f"{k:03d}.parquet"), "wb") as b:
             b.write(a.read())
         if k in (parts // 2 - 1, parts - 1):
             run(src, out, state)
@@ -48,7 +54,7 @@ def test_attendance_summary_survives_restart(spark):
 def test_weekly_attendance_survives_restart(spark):
     out = _staged(spark, lambda s, o, st: I.weekly_attendance_stream(spark, s, o, st, max_files=1),
                   "attendance_log", "log_id")
-    got = I.read_upserts(spark, os.path.join(out, "weekly"), ["semester", "week", "subject"]).select(
+    got = I.read_weekly_attendance(spark, out).select(
         "semester", "week", "subject", "rows", "students", "mean_attendance", "below_75")
     assert_same(got, duck(sf_dir("sf0.01"), I.STREAM_WEEKLY_ATTENDANCE_SQL), ["semester", "week", "subject"])
 
