@@ -91,7 +91,7 @@ def plan_sources(sized: DataFrame, weights: DataFrame, budget_share: float, max_
     # a source without a cut gives no part of a pass or all of it.
     plan = (plan.join(cut.withColumnRenamed("named", "cut_of"), F.col("named").eqNullSafe(F.col("cut_of")), "left")
             .join(last, F.col("named").eqNullSafe(F.col("ended")), "left")
-            .withColumn("last_draw", F.coalesce("last", F.shiftleft("range", 52) - 1,
+            .withColumn("last_draw", F.coalesce("last", F.greatest(F.shiftleft("range", 52), F.lit(1 - 2**63)) - 1,
                                                 F.when(F.col("rest") > 0, F.lit(2**63 - 1))))
             .withColumn("missing", F.col("rest") - F.coalesce("reached", "before", "rest"))
             .select("named", "source_size", "target", "passes", "last_draw", "missing"))

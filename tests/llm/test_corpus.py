@@ -144,6 +144,15 @@ def test_mix_meets_capped_targets(spark):
     assert rows_of(again) == rows_of(got)
 
 
+def test_a_pass_may_end_before_the_first_document(spark):
+    sized = spark.createDataFrame([("a", 100, 9 - 2**63), ("a", 7, 5), ("b", 10, 2**62)], "source string, size long, place long")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "source string, weight double")
+    plan = {r.source: r for r in mixing.plan_sources(sized, weights, 0.12, 2.0).collect()}
+    assert plan["a"].target == pytest.approx(7.02) and plan["a"].passes == 0
+    assert (plan["a"].last_draw, plan["a"].closing_draw) == (-2**63, 5)
+    assert plan["b"].closing_draw == 2**62
+
+
 def test_questions_with_other_values_are_found(spark):
     question = "Yesterday in the morning Anna bought 12 apples for 3 dollars and then gave 12 of them to Bob near the station."
     changed = question.replace("Anna", "Maria").replace("12", "47").replace("3 dollars", "9 euros").replace("Bob", "Paul")
