@@ -34,7 +34,7 @@ class PieceCounter:
     piece covers alone counts one piece for each of its UTF-8 bytes.
     """
 
-    def __init__(self, vocabulary: list[tuple[str, float]], limit: int = 2_000_000):
+    def __init__(self, vocabulary: list[tuple[str, float]], limit: int = 500_000):
         self.vocabulary, self.limit = vocabulary, limit
         self.known: dict[int, int] = {}
 

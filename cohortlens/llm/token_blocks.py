@@ -64,7 +64,7 @@ class PieceCache:
     every token in bytes tells where each word ends.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 2_000_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 500_000):
         self.tokenizer, self.limit = tokenizer, limit
         tokenizer.encode_special_tokens = True
         self.length = np.zeros(tokenizer.get_vocab_size(), dtype=np.int64)
