@@ -17,13 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import words
-from cohortlens.llm.staging import stage
+from cohortlens.llm.staging import short_lived, stage
 from cohortlens.sources.tables import read_table
 
 WINDOW = 13
 SHORTEST = 5
-#: Documents with removals up to this number are sent to every executor; more are joined by a shuffle.
-BROADCAST_DOCS = 200_000
 _CHECK_SEED = 97
 
 
@@ -121,7 +119,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     for level in range(len(lengths)):
         if hits is not None:
             rows = docs.join(hits, "doc_id").mapInArrow(_extend(lengths, level), "key long, check long, doc_id long")
-            hits = stage(_repeated(stage(rows, "windows"), ["key", "check"], level == len(lengths) - 1), "repeats")
+            with short_lived(rows, "windows") as windows:
+                hits = stage(_repeated(windows, ["key", "check"], level == len(lengths) - 1), "repeats")
         elif len(lengths) > 1:
             rows = docs.mapInArrow(_choose_anchors(*lengths[:2]), "key long, doc_id long")
             hits = stage(_repeated(rows, ["key"], False), "repeats")
@@ -161,9 +160,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     names=["doc_id", "n_words", "n_removed", "kept_text"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    hits = repeated_windows(docs, window)
-    hits = F.broadcast(hits) if hits.count() <= BROADCAST_DOCS else hits
-    return docs.join(hits, "doc_id", "left").mapInArrow(
+    return docs.join(repeated_windows(docs, window), "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
