@@ -23,8 +23,10 @@ WINDOW, SHORTEST = 8, 5
 LITERALS = 4
 #: Share of a question's windows that a document must hold.
 COVERAGE = 0.5
-#: Benchmark windows up to this number are sent to every executor; more are joined by a shuffle.
-BROADCAST_WINDOWS = 200_000
+#: Benchmark windows up to this many bytes are sent to every executor; more are joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
+#: Bytes of a window besides the text of its slots.
+WINDOW_BYTES = 128
 
 BLANK = r"[\x20\x09-\x0D]+"
 UNITS = ("mm cm m km mg g kg ml l inch inches foot feet yard yards mile miles ounce ounces pound pounds "
@@ -101,8 +103,8 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, coverage: float =
     items = benchmark_windows(benchmark.where("item_id is not null"))
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     lengths = [r[0] for r in items.select("length").distinct().collect()]  # at most 4 values
-    small = items.count() <= BROADCAST_WINDOWS
-    fit = F.broadcast if small else lambda df: df
+    size = items.agg(F.sum(F.octet_length(F.array_join("slots", " ")) + WINDOW_BYTES)).first()[0] or 0
+    fit = F.broadcast if size <= BROADCAST_BYTES else lambda df: df
 
     keys = items.select("length", "key").distinct()
     plain = docs.select("doc_id", word_hashes(words_of(template(marked(F.col("text"))))).alias("hashes"))
