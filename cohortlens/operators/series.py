@@ -6,18 +6,15 @@ entity are totally ordered by ``(semester, week, log_id)``; ``i`` is the
 
 Scale design
 ------------
-One entity may hold a large share of all rows, so nothing here puts a whole
-entity into one task. Rows are split into *chunks*
-``(key, semester, week, log_id div chunk_rows)``; because ``log_id`` is unique
-after de-duplication a chunk never holds more than ``chunk_rows`` rows, and a
-hot entity spreads over many chunks and tasks. Order-dependent quantities are
-computed as a two-level scan:
-
-1. inside each chunk, a window ordered by ``log_id`` gives local positions,
-   local running counts and neighbour values;
-2. a small per-chunk summary table is scanned per entity (at most a few
-   hundred chunks per entity) to get each chunk's offsets and the values that
-   cross chunk borders;
+One entity may hold a large share of all rows, so nothing here puts a long
+series into one task. An entity of up to ``chunk_rows`` rows is one *chunk*; a
+longer one is cut by semester, week and range of ``log_id`` into chunks of about
+that size. Order-dependent quantities are computed as a two-level scan:
+
+1. inside each chunk, an ordered window gives local positions, local running
+   counts and neighbour values;
+2. a small per-chunk summary table, one row for most entities, is scanned per
+   entity to get each chunk's offsets and the values that cross chunk borders;
 3. the summaries are joined back on the chunk key, which is already the
    partitioning of the row-level data, so the join adds no shuffle of rows.
 
@@ -27,7 +24,6 @@ aggregation, which is skew-safe by construction.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +31,8 @@ from cohortlens.functions.columns import norm_category, round9, unit_fraction
 
 KEY = "student_id"
 CHUNK_ROWS = 1 << 16
+#: Up to so many long series are looked up in a broadcast table; more are joined by a shuffle.
+BROADCAST_ENTITIES = 100_000
 LOW = 0.75
 SHARE_BELOW = (0.75, 0.60, 0.50, 0.40)
 SHARE_AT_LEAST = (1.0, 0.90)
@@ -42,8 +40,24 @@ QUANTILES = (("att_q10", 0.10), ("att_q25", 0.25), ("att_median", 0.50),
              ("att_q75", 0.75), ("att_q90", 0.90))
 
 
-def chunk_columns(key: str = KEY) -> list[str]:
-    return [key, "semester", "week", "chunk"]
+def valid_rows(log: DataFrame, key: str = KEY) -> DataFrame:
+    """Rows with a key and a place in the series."""
+    return log.where(F.col(key).isNotNull() & F.col("semester").isNotNull() & F.col("week").isNotNull()
+                     & F.col("log_id").isNotNull())
+
+
+def distinct_rows(log: DataFrame, key: str = KEY) -> DataFrame:
+    """As ``series_rows``, but without chunks: for features that do not depend on the order."""
+    return (valid_rows(log, key)
+            .select("log_id", key, "semester", "week", "subject", unit_fraction(F.col("attendance_pct")).alias("v"))
+            .dropDuplicates([key, "log_id"]))
+
+
+def long_series(rows: DataFrame, key: str = KEY, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Entities of more than ``chunk_rows`` rows, with the span of ids that holds about that many."""
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min("log_id").alias("lo"), F.max("log_id").alias("hi"))
+    width = F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(float(chunk_rows)) / F.col("n"))
+    return sizes.where(F.col("n") > chunk_rows).select(key, width.alias("id_span"))
 
 
 def series_rows(log: DataFrame, key: str = KEY, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -52,19 +66,22 @@ def series_rows(log: DataFrame, key: str = KEY, chunk_rows: int = CHUNK_ROWS) ->
     The one shuffle of raw rows happens here: rows are hash-partitioned by
     chunk and redelivered copies (identical rows with one ``log_id``) are
     dropped inside those partitions, so later chunk windows and joins reuse
-    this partitioning.
+    this partitioning. Counting rows per entity comes first, as a job of its own.
     """
-    # log_id, semester and week are never null; stating it keeps both branches
-    # of the chunk join on identical scans, so the one shuffle is reused.
-    chunk = F.floor(F.col("log_id") / F.lit(chunk_rows)).cast("long")
-    rows = (log.where(F.col(key).isNotNull() & F.col("semester").isNotNull() & F.col("week").isNotNull()
-                      & chunk.isNotNull())
-            .select("log_id", key, "semester", "week", "subject",
-                    unit_fraction(F.col("attendance_pct")).alias("v"),
-                    "recorded_at",
-                    chunk.alias("chunk")))
-    cols = chunk_columns(key)
-    return rows.repartition(*cols).dropDuplicates(cols + ["log_id"])
+    rows = valid_rows(log, key)
+    long = long_series(rows, key, chunk_rows)
+    n_long = long.count()
+    whole = F.struct(*[F.lit(0).cast("long").alias(c) for c in ("semester", "week", "ids")])
+    if n_long:
+        part = F.struct(F.col("semester").cast("long").alias("semester"), F.col("week").cast("long").alias("week"),
+                        F.floor(F.col("log_id") / F.col("id_span")).alias("ids"))
+        rows = rows.join(F.broadcast(long) if n_long <= BROADCAST_ENTITIES else long, key, "left")
+        chunk = F.when(F.col("id_span").isNull(), whole).otherwise(part)
+    else:
+        chunk = whole
+    rows = rows.select("log_id", key, "semester", "week", "subject",
+                       unit_fraction(F.col("attendance_pct")).alias("v"), "recorded_at", chunk.alias("chunk"))
+    return rows.repartition(key, "chunk").dropDuplicates([key, "chunk", "log_id"])
 
 
 def index_series(rows: DataFrame, key: str = KEY, low: float = LOW) -> DataFrame:
@@ -75,8 +92,9 @@ def index_series(rows: DataFrame, key: str = KEY, low: float = LOW) -> DataFrame
     at ``i``, when both values exist) and ``prev_r`` (the previous existing
     rolling mean).
     """
-    cols = chunk_columns(key)
-    wc = Window.partitionBy(*cols).orderBy("log_id")
+    cols = [key, "chunk"]
+    place = F.struct("semester", "week", "log_id")
+    wc = Window.partitionBy(*cols).orderBy("semester", "week", "log_id")
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
     is_low = F.coalesce((F.col("v") < F.lit(low)).cast("int"), F.lit(0))
     local = (rows.withColumn("is_low", is_low)
@@ -89,11 +107,11 @@ def index_series(rows: DataFrame, key: str = KEY, low: float = LOW) -> DataFrame
     chunks = local.groupBy(*cols).agg(
         F.count(F.lit(1)).alias("cnt"),
         F.sum("is_low").alias("low_cnt"),
-        F.min_by("v", "log_id").alias("first_v"),
-        F.max_by("v", "log_id").alias("last_v"),
-        F.max_by("r_local", F.when(F.col("r_local").isNotNull(), F.col("log_id"))).alias("last_internal_r"),
+        F.min_by("v", place).alias("first_v"),
+        F.max_by("v", place).alias("last_v"),
+        F.max_by("r_local", F.when(F.col("r_local").isNotNull(), place)).alias("last_internal_r"),
     )
-    wk = Window.partitionBy(key).orderBy("semester", "week", "chunk")
+    wk = Window.partitionBy(key).orderBy("chunk")
     wk_before = wk.rowsBetween(Window.unboundedPreceding, -1)
     chunks = (chunks
               .withColumn("offset", F.coalesce(F.sum("cnt").over(wk_before), F.lit(0)))
@@ -205,8 +223,7 @@ def attendance_quantiles(rows: DataFrame, key: str = KEY,
     distinct values, so a long series costs one sort of its distinct values
     rather than an in-memory buffer of all its rows.
     """
-    counts = (rows.where(F.col("v").isNotNull()).groupBy(key, "v")
-              .agg(F.count(F.lit(1)).alias("c")))
+    counts = rows.groupBy(key, "v").agg(F.count("v").alias("c"))  # 0 for missing values
     w = Window.partitionBy(key).orderBy("v")
     counts = (counts.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("m", F.sum("c").over(Window.partitionBy(key))))
@@ -218,9 +235,7 @@ def attendance_quantiles(rows: DataFrame, key: str = KEY,
         hi = F.min(F.when(F.col("cum") > j + 1, F.col("v")))
         frac = F.max(pos - j)
         aggs.append(F.when(frac == 0, lo).otherwise(lo + frac * (F.coalesce(hi, lo) - lo)).alias(name))
-    per = counts.groupBy(key).agg(*aggs)
-    keys = rows.select(key).distinct()
-    return keys.join(per, key, "left")
+    return counts.groupBy(key).agg(*aggs)
 
 
 def approx_attendance_quantiles(rows: DataFrame, key: str = KEY, quantiles=QUANTILES,
@@ -247,8 +262,7 @@ def semester_decline(rows: DataFrame, key: str = KEY, severe: float = 0.15) -> D
         F.min_by("sem_mean", "semester").alias("first_sem"),
         F.max_by("sem_mean", "semester").alias("last_sem"),
         F.count(F.lit(1)).alias("num_semesters"))
-    decline = F.when(F.col("num_semesters") == 1, F.lit(0.0)).otherwise(F.col("first_sem") - F.col("last_sem"))
-    per = per.withColumn("sem_decline", decline)
+    per = per.withColumn("sem_decline", F.col("first_sem") - F.col("last_sem"))
     return per.select(key, "first_sem", "last_sem", "sem_decline",
                       F.coalesce((round9(F.col("sem_decline")) > 0).cast("int"), F.lit(0)).alias("is_declining"),
                       F.coalesce((round9(F.col("sem_decline")) > severe).cast("int"), F.lit(0)).alias("decline_severe"),
@@ -268,11 +282,11 @@ def subject_means(rows: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def subject_spread(rows: DataFrame, key: str = KEY) -> DataFrame:
-    per = subject_means(rows, key).groupBy(key).agg(
-        F.min("subj_mean").alias("worst_subject"), F.max("subj_mean").alias("best_subject"))
-    per = per.withColumn("subject_spread", F.col("best_subject") - F.col("worst_subject"))
-    keys = rows.select(key).distinct()
-    return keys.join(per, key, "left")
+    named = norm_category(F.col("subject"))
+    means = rows.groupBy(key, named.alias("subject")).agg(F.avg("v").alias("m"))
+    mean = F.when(F.col("subject").isNotNull(), F.col("m"))
+    per = means.groupBy(key).agg(F.min(mean).alias("worst_subject"), F.max(mean).alias("best_subject"))
+    return per.withColumn("subject_spread", F.col("best_subject") - F.col("worst_subject"))
 
 
 def subject_pivot(rows: DataFrame, subjects: list[str], key: str = KEY) -> DataFrame:
@@ -311,7 +325,6 @@ def attendance_features(rows: DataFrame, indexed: DataFrame, subjects: list[str]
     few ``agg`` calls as possible; semester and subject features need their
     own finer grouping first.
     """
-    indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
     base = indexed.groupBy(key).agg(*summary_aggs(), *share_aggs(), *moment_aggs(), *position_aggs())
     base = with_runs(base, indexed, key)
     out = (base.join(attendance_quantiles(rows, key), key, "left")

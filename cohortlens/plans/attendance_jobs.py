@@ -6,7 +6,6 @@ tables) that states the same result row by row; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +15,11 @@ from cohortlens.sources.tables import read_table
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
-    return S.series_rows(read_table(spark, root, "attendance_log"))
+    return S.distinct_rows(read_table(spark, root, "attendance_log"))
 
 
 def _indexed(spark: SparkSession, root: str) -> DataFrame:
-    return S.index_series(_rows(spark, root))
+    return S.index_series(S.series_rows(read_table(spark, root, "attendance_log")))
 
 
 # Shared prefix of the reference SQL: clean series rows and their positions.
@@ -131,7 +130,7 @@ agg AS (
          count(*) AS num_semesters
   FROM sm GROUP BY student_id
 ), d AS (
-  SELECT *, CASE WHEN num_semesters = 1 THEN 0.0 ELSE first_sem - last_sem END AS sem_decline FROM agg
+  SELECT *, first_sem - last_sem AS sem_decline FROM agg
 )
 SELECT student_id, first_sem, last_sem, sem_decline,
        CASE WHEN round(sem_decline, 9) > 0 THEN 1 ELSE 0 END AS is_declining,
@@ -296,7 +295,7 @@ def disengaging_students(spark: SparkSession, root: str) -> DataFrame:
     table; the student records only contribute the programme, joined last on
     the small per-student result.
     """
-    indexed = _indexed(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    indexed = _indexed(spark, root)
     base = indexed.groupBy("student_id").agg(
         F.avg("v").alias("att_mean"),
         (F.count_if(F.col("v") < 0.75) / F.count(F.lit(1))).alias("below_75"),
@@ -343,6 +342,6 @@ WHERE round(att_trend, 9) < 0 AND coalesce(rk.att_max_streak, 0) >= 3
 
 def attendance_features(spark: SparkSession, root: str) -> DataFrame:
     """The whole attendance block, one wide row per student."""
-    rows = _rows(spark, root)
+    rows = S.series_rows(read_table(spark, root, "attendance_log"))
     indexed = S.index_series(rows)
     return S.attendance_features(rows, indexed)

@@ -34,7 +34,7 @@ def _docs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
-    return S.series_rows(read_table(spark, root, "attendance_log"))
+    return S.distinct_rows(read_table(spark, root, "attendance_log"))
 
 
 def attach_features(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +106,7 @@ hits AS (
 ), att AS (SELECT student_id, avg(v) AS att_mean FROM ser GROUP BY 1),
 sm AS (SELECT student_id, semester, avg(v) AS m FROM ser GROUP BY 1, 2),
 dec AS (
-  SELECT student_id, CASE WHEN count(*) = 1 THEN 0.0 ELSE arg_min(m, semester) - arg_max(m, semester) END AS d
+  SELECT student_id, arg_min(m, semester) - arg_max(m, semester) AS d
   FROM sm GROUP BY 1
 ), """ + STUDENTS_SQL.replace("WITH st AS (", "st AS (", 1).strip() + """
 SELECT rf.student_id, rf.gm * sent.compound AS grade_x_sentiment, att.att_mean * hits.risk_hits AS att_x_risk,
@@ -131,7 +131,7 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
     st = _students(spark, root)
     codes = R.apply_category_codes(st, R.category_dictionary(lab))
     rec = R.record_features(st).drop("is_labelled")
-    rows = _rows(spark, root)
+    rows = S.series_rows(read_table(spark, root, "attendance_log"))
     indexed = S.index_series(rows)
     att = S.attendance_features(rows, indexed, subjects=fit_subjects(rows))
     notes = notes_features(spark, root)
