@@ -10,7 +10,7 @@ counts, a table of at most (groups x classes x classes) rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = "student_id"
@@ -121,9 +121,10 @@ def reweight(cols: list[Column], t1: Column | float, t2: Column | float) -> list
     return [x / total for x in w]
 
 
-def macro_f1(pairs: DataFrame, by: list[str], label: str = LABEL, pred: str = "predicted") -> DataFrame:
-    """Macro F1 per group over classes present as label or prediction."""
-    conf = pairs.groupBy(*by, label, pred).agg(F.count(F.lit(1)).alias("n"))
+def macro_f1(pairs: DataFrame, by: list[str], label: str = LABEL, pred: str = "predicted",
+             weight: str | None = None) -> DataFrame:
+    """Macro F1 per group over classes present as label or prediction; ``weight`` names a column of row counts."""
+    conf = pairs.groupBy(*by, label, pred).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("n"))
     parts = F.when(F.col(label) == F.col(pred),
                    F.array(F.struct(F.col(label).alias("c"), F.col("n").alias("tp"),
                                     F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("fn"))))\
@@ -198,3 +199,37 @@ def multiplier_grid_scores(final: DataFrame, label: str = LABEL, grid=MULTIPLIER
     rw = reweight(vec("final"), F.col("t1"), F.col("t2"))
     scored = x.select("t1", "t2", label, argmax(rw).alias("predicted"))
     return macro_f1(scored, ["t1", "t2"], label)
+
+
+def held_out_scores(final: DataFrame, label: str = LABEL, grid=MULTIPLIER_GRID) -> DataFrame:
+    """Per fold the best multipliers on the other folds, and the macro F1 they reach on the fold itself.
+
+    ``final`` has the label, ``fold`` and the final vector. Rows are reduced to
+    confusion counts per fold and multiplier pair at once; every later step works
+    on that table of at most folds x pairs x 9 rows.
+    """
+    pairs = F.array(*[F.struct(F.lit(float(a)).alias("t1"), F.lit(float(b)).alias("t2")) for a in grid for b in grid])
+    tried = final.select(label, "fold", *vec("final"), F.explode(pairs).alias("g")).select("*", "g.t1", "g.t2")
+    counts = (tried.withColumn("predicted", argmax(reweight(vec("final"), F.col("t1"), F.col("t2"))))
+              .groupBy("fold", "t1", "t2", label, "predicted").agg(F.count(F.lit(1)).alias("n")))
+    # Every fold has rows for every pair, so each pair's folds are all folds.
+    folds = F.collect_set("fold").over(Window.partitionBy("t1", "t2"))
+    others = (counts.withColumn("folds", folds)
+              .withColumn("held_out", F.explode(F.array_except("folds", F.array("fold")))))
+    scores = macro_f1(others, ["held_out", "t1", "t2"], label, weight="n")
+    order = F.struct(-F.col("macro_f1"), "t1", "t2")
+    best = scores.groupBy("held_out").agg(F.min_by(F.struct("t1", "t2"), order).alias("best"))
+    chosen = final.select("fold").distinct().join(best, F.col("fold") == F.col("held_out"), "left").select(
+        "fold", F.coalesce("best.t1", F.lit(1.0)).alias("t1"),
+        F.coalesce("best.t2", F.lit(1.0)).alias("t2"))
+    own = counts.join(chosen, ["fold", "t1", "t2"])
+    sizes = own.groupBy("fold", "t1", "t2").agg(F.sum("n").alias("students"))
+    per_fold = macro_f1(own, ["fold"], label, weight="n").join(sizes, "fold").select(
+        "fold", F.col("t1").alias("medium_multiplier"), F.col("t2").alias("high_multiplier"), "macro_f1", "students")
+    total = own.withColumn("all", F.lit(True))
+    none = F.lit(None)
+    pooled = macro_f1(total, ["all"], label, weight="n").join(
+        total.groupBy("all").agg(F.sum("n").alias("students")), "all").select(
+        none.cast("int").alias("fold"), none.cast("double").alias("medium_multiplier"),
+        none.cast("double").alias("high_multiplier"), "macro_f1", "students")
+    return per_fold.unionByName(pooled)

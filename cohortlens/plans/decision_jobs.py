@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.columns import norm_category
 from cohortlens.operators import decisions as D
 from cohortlens.operators import series as S
 from cohortlens.operators import text as X
+from cohortlens.operators.records import CATEGORY_COLUMNS
 from cohortlens.plans.record_jobs import output_dir
 from cohortlens.sources.tables import read_table, write_predictions
 
@@ -325,6 +327,55 @@ FROM (SELECT DISTINCT student_id FROM unlabelled_students) u LEFT JOIN sc USING
 """
 
 
+def held_out_tuned_score(spark: SparkSession, root: str) -> DataFrame:
+    """Macro F1 of the tuned decision on students that did not take part in the tuning.
+
+    Each fold's multipliers are the best on the students of all other folds (1
+    and 1 without any); the row without a fold scores all folds' predictions.
+    """
+    fin, _ = _final(spark, root)
+    lab = (fin.where(D.has_models(D.ALL_MODELS) & F.col("is_labelled"))
+           .select("dropout_risk", F.col("boost_a__fold").cast("int").alias("fold"), *D.vec("final")))
+    return D.held_out_scores(lab)
+
+
+def group_error_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Missed and wrongly raised high-risk flags by programme, campus, scholarship, residence and parents' education."""
+    fin, _ = _final(spark, root)
+    best = _grid(fin).orderBy(F.desc("macro_f1"), "t1", "t2").first()
+    t1, t2 = (best["t1"], best["t2"]) if best is not None else (1.0, 1.0)
+    flagged = D.argmax(D.reweight(D.vec("final"), F.lit(t1), F.lit(t2))) == 2
+    scored = fin.where(D.has_models(D.ALL_MODELS) & F.col("is_labelled")).select(
+        "student_id", (F.col("dropout_risk") == 2).alias("high"), flagged.alias("flagged"))
+    groups = F.explode(F.array(*[F.struct(F.lit(c).alias("attribute"), norm_category(F.col(c)).alias("group_value"))
+                                 for c in CATEGORY_COLUMNS])).alias("g")
+    students = read_table(spark, root, "labelled_students").dropDuplicates(["student_id"])
+    rows = scored.join(students.select("student_id", *CATEGORY_COLUMNS), "student_id").select("high", "flagged", groups)
+    share = F.avg(F.col("flagged").cast("int"))
+    return rows.groupBy("g.attribute", "g.group_value").agg(
+        F.count(F.lit(1)).alias("students"), share.alias("flagged_share"),
+        F.avg(F.when(F.col("high"), F.col("flagged").cast("int"))).alias("high_recall"),
+        F.avg(F.when(~F.col("high"), F.col("flagged").cast("int"))).alias("false_alarm_rate"))
+
+
+GROUP_ERROR_RATES_SQL = WIDE_SQL + _grid_sql() + f"""
+, best AS (SELECT t1, t2 FROM gs ORDER BY macro_f1 DESC, t1, t2 LIMIT 1),
+sc AS (
+  SELECT student_id, dropout_risk = 2 AS high, final__prob_low AS a, final__prob_medium * best.t1 AS b,
+         final__prob_high * best.t2 AS c
+  FROM fin, best WHERE is_labelled AND {HAVE_ALL_SQL}
+), fl AS (
+  SELECT student_id, high, {_argmax3('a / (a + b + c)', 'b / (a + b + c)', 'c / (a + b + c)')} = 2 AS flagged FROM sc
+), gr AS ({' UNION ALL '.join(
+    f"SELECT DISTINCT student_id, '{c}' AS attribute, nullif(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '') AS group_value FROM labelled_students"
+    for c in CATEGORY_COLUMNS)})
+SELECT attribute, group_value, count(*) AS students, avg(flagged::INTEGER) AS flagged_share,
+       avg(flagged::INTEGER) FILTER (WHERE high) AS high_recall,
+       avg(flagged::INTEGER) FILTER (WHERE NOT high) AS false_alarm_rate
+FROM fl JOIN gr USING (student_id) GROUP BY ALL
+"""
+
+
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Number of unlabelled students per predicted class, with display names."""
     preds = submission(spark, root).where(F.col("dropout_risk").isNotNull())
@@ -461,8 +512,8 @@ def intervention_watchlist(spark: SparkSession, root: str) -> DataFrame:
     docs = X.documents(read_table(spark, root, "counsellor_notes").join(high.select("student_id"), "student_id",
                                                                           "left_semi"))
     hits = X.keyword_hits(docs, terms).select("student_id", "risk_hits")
-    rows = S.series_rows(read_table(spark, root, "attendance_log").join(high.select("student_id"), "student_id",
-                                                                         "left_semi"))
+    rows = S.distinct_rows(read_table(spark, root, "attendance_log").join(high.select("student_id"), "student_id",
+                                                                           "left_semi"))
     decline = S.semester_decline(rows).select("student_id", "sem_decline", "is_declining")
     return (high.join(hits, "student_id", "left").join(decline, "student_id", "left")
             .select("student_id", "prob_high", "risk_hits", "sem_decline", "is_declining"))
@@ -485,7 +536,7 @@ INTERVENTION_WATCHLIST_SQL = SUBMISSION_SQL + f"""
   FROM attendance_log WHERE student_id IS NOT NULL
 ), sm AS (SELECT student_id, semester, avg(v) AS m FROM ser GROUP BY 1, 2),
 dec AS (
-  SELECT student_id, CASE WHEN count(*) = 1 THEN 0.0 ELSE arg_min(m, semester) - arg_max(m, semester) END AS sem_decline
+  SELECT student_id, arg_min(m, semester) - arg_max(m, semester) AS sem_decline
   FROM sm GROUP BY 1
 )
 SELECT sub.student_id, sub.prob_high, hits.risk_hits, dec.sem_decline,

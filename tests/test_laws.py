@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cohortlens.plans import attendance_jobs, record_jobs
+from cohortlens.operators import decisions
 from cohortlens.operators.records import NUMERIC_COLUMNS
 from conftest import sf_dir
 from oracle import duck
@@ -53,3 +54,33 @@ def test_stratified_folds_on_table(spark):
         (F.max("count") - F.min("count")).alias("s")).collect()
     assert all(r.s <= 1 for r in spread)
     assert f.count() == f.select("student_id").distinct().count()
+
+
+def _macro_f1(rows, t1, t2):
+    pairs = []
+    for label, _, *p in rows:
+        w = [p[0], p[1] * t1, p[2] * t2]
+        w = [x / sum(w) for x in w]
+        pairs.append((label, w.index(max(w))))
+    f1 = []
+    for c in sorted({x for pair in pairs for x in pair}):
+        hits = sum(a == b == c for a, b in pairs)
+        f1.append(2 * hits / sum((a == c) + (b == c) for a, b in pairs))
+    return sum(f1) / len(f1)
+
+
+def test_held_out_multipliers_come_from_the_other_folds(spark):
+    # Made-up scores near the decision borders, so that the multipliers matter.
+    rng = np.random.default_rng(5)
+    rows = [(int(rng.integers(3)), int(rng.integers(4)), *map(float, rng.dirichlet([40, 40, 40]))) for _ in range(200)]
+    names = ["dropout_risk", "fold", *[f"final__{p}" for p in decisions.PROBS]]
+    got = {r.fold: r for r in decisions.held_out_scores(spark.createDataFrame(rows, names)).collect()}
+    assert set(got) == {0, 1, 2, 3, None} and got[None].students == 200
+    grid = [(a, b) for a in decisions.MULTIPLIER_GRID for b in decisions.MULTIPLIER_GRID]
+    for fold in range(4):
+        own, others = [r for r in rows if r[1] == fold], [r for r in rows if r[1] != fold]
+        best = min(grid, key=lambda g: (-_macro_f1(others, *g), g))
+        assert (got[fold].medium_multiplier, got[fold].high_multiplier) == best
+        assert abs(got[fold].macro_f1 - _macro_f1(own, *best)) < 1e-12 and got[fold].students == len(own)
+    single = decisions.held_out_scores(spark.createDataFrame(rows[:1], names)).orderBy("fold").collect()
+    assert [(r.fold, r.medium_multiplier, r.students) for r in single] == [(None, None, 1), (rows[0][1], 1.0, 1)]

@@ -37,7 +37,7 @@ CASES = [
         ("predict_class", ["student_id", "model", "fold"]), ("reweight_classes", None),
         ("tune_multipliers", ["medium_multiplier", "high_multiplier"]), ("submission_write", None),
         ("label_distribution", ["dropout_risk"]), ("stack_features", None), ("model_scoreboard", ["name", "fold"]),
-        ("evaluation_report", ["class_name"]), ("intervention_watchlist", None)]
+        ("evaluation_report", ["class_name"]), ("group_error_rates", ["attribute", "group_value"]), ("intervention_watchlist", None)]
 ]
 
 
