@@ -13,7 +13,6 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortlens.functions.columns import EPS, WORD_RUN, WS_CLASS
 
@@ -261,18 +260,18 @@ def lsa_components(spark: SparkSession, weights: DataFrame, n_terms: int, n_docs
     return comps, k
 
 
-def lsa_project(spark: SparkSession, weights: DataFrame, docs: DataFrame, comps: np.ndarray, k: int,
+def lsa_project(spark: SparkSession, weights: DataFrame, docs: DataFrame, comps: np.ndarray,
                 key: str = KEY) -> DataFrame:
-    """``(key, component, value)`` for every document and component (zero rows included)."""
-    n_terms = comps.shape[0]
-    load = [(int(t), int(c), float(comps[t, c])) for t in range(n_terms) for c in range(k)]
-    schema = T.StructType([T.StructField("term_index", T.IntegerType()),
-                           T.StructField("component", T.IntegerType()),
-                           T.StructField("loading", T.DoubleType())])
-    loadings = spark.createDataFrame(load, schema)
-    proj = (weights.join(F.broadcast(loadings), "term_index", "inner")
-            .groupBy(key, "component").agg(F.sum(F.col("weight") * F.col("loading")).alias("value")))
-    grid = docs.select(key, F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("component")) if k > 0 \
-        else docs.select(key, F.lit(None).cast("int").alias("component")).where(F.lit(False))
-    return (grid.join(proj, [key, "component"], "left")
-            .select(key, F.col("component").cast("int"), F.coalesce("value", F.lit(0.0)).alias("value")))
+    """One row per document with ``lsa_0``, ``lsa_1``, ...; zeros for a document without vocabulary terms.
+
+    ``comps`` has at most ``max_terms`` rows, so the loadings are broadcast and
+    each document needs one aggregate with a sum per component.
+    """
+    names = [f"lsa_{c}" for c in range(comps.shape[1])]
+    if not names:
+        return docs.select(key)
+    loadings = spark.createDataFrame([(t, row.tolist()) for t, row in enumerate(comps)],
+                                     "term_index int, loading array<double>")
+    sums = [F.sum(F.col("weight") * F.col("loading")[c]).alias(name) for c, name in enumerate(names)]
+    projected = weights.join(F.broadcast(loadings), "term_index").groupBy(key).agg(*sums)
+    return docs.select(key).join(projected, key, "left").na.fill(0.0, names)

@@ -217,13 +217,20 @@ FROM kept""",
 SELECT student_id, term, r / sqrt(sum(r * r) OVER (PARTITION BY student_id)) AS weight FROM raw""")
 
 
-def notes_lsa(spark: SparkSession, root: str) -> DataFrame:
-    """Projection of each student's TF-IDF vector on the leading latent components."""
+def latent_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each student's TF-IDF vector on the leading latent components, one column per component."""
     docs, vocab, weights, n_docs = _weights(spark, root)
     n_terms = vocab.count()
     weights = weights.persist()
-    comps, k = X.lsa_components(spark, weights, n_terms, n_docs)
-    return X.lsa_project(spark, weights, docs, comps, k)
+    comps, _ = X.lsa_components(spark, weights, n_terms, n_docs)
+    return X.lsa_project(spark, weights, docs, comps)
+
+
+def notes_lsa(spark: SparkSession, root: str) -> DataFrame:
+    """As ``latent_features``, with one row per student and component."""
+    wide = latent_features(spark, root)
+    values = F.array(*wide.columns[1:]).cast("array<double>")
+    return wide.select("student_id", F.posexplode(values).alias("component", "value"))
 
 
 def notes_features(spark: SparkSession, root: str) -> DataFrame:
@@ -231,18 +238,13 @@ def notes_features(spark: SparkSession, root: str) -> DataFrame:
     docs = _docs(spark, root)
     terms = X.keyword_terms(read_table(spark, root, "keyword_lexicon"))
     val = X.valence_table(read_table(spark, root, "valence_lexicon"))
-    lsa = notes_lsa(spark, root)
-    k = lsa.agg(F.max("component")).first()[0]
-    comps = list(range(int(k) + 1)) if k is not None else []
-    wide = lsa.groupBy("student_id").pivot("component", comps).agg(F.first("value"))
-    wide = wide.select("student_id", *[F.col(str(c)).alias(f"lsa_{c}") for c in comps])
     out = (X.sentiment(docs, val)
            .join(X.keyword_hits(docs, terms), "student_id")
            .join(X.text_lengths(docs), "student_id")
            .join(X.lexical_diversity(docs), "student_id")
            .join(X.text_emphasis(docs), "student_id")
            .join(X.note_stats(_notes(spark, root)), "student_id")
-           .join(wide, "student_id", "left"))
+           .join(latent_features(spark, root), "student_id", "left"))
     return out
 
 

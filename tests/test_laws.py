@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from cohortlens.plans import attendance_jobs, record_jobs
+from cohortlens.plans import attendance_jobs, notes_jobs, record_jobs
 from cohortlens.operators import decisions
 from cohortlens.operators.records import NUMERIC_COLUMNS
 from conftest import sf_dir
@@ -84,3 +84,15 @@ def test_held_out_multipliers_come_from_the_other_folds(spark):
         assert abs(got[fold].macro_f1 - _macro_f1(own, *best)) < 1e-12 and got[fold].students == len(own)
     single = decisions.held_out_scores(spark.createDataFrame(rows[:1], names)).orderBy("fold").collect()
     assert [(r.fold, r.medium_multiplier, r.students) for r in single] == [(None, None, 1), (rows[0][1], 1.0, 1)]
+
+
+def test_latent_components_are_the_leading_singular_vectors(spark):
+    root = sf_dir("sf0.001")
+    weights = notes_jobs.tfidf_weights(spark, root).toPandas()
+    table = weights.pivot(index="student_id", columns="term", values="weight").fillna(0.0)
+    got = notes_jobs.notes_lsa(spark, root).toPandas().pivot(index="student_id", columns="component", values="value")
+    assert not got.isna().any(axis=None) and set(table.index) <= set(got.index)
+    table = table.reindex(got.index, fill_value=0.0)  # students without vocabulary terms
+    singular = np.linalg.svd(table.to_numpy(), compute_uv=False)[:got.shape[1]]
+    products = got.to_numpy().T @ got.to_numpy()
+    assert np.allclose(products, np.diag(singular ** 2), atol=1e-8)
