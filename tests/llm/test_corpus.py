@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cohortlens.llm import (contamination, language, mixing, near_duplicates, page_text, piece_counts,
@@ -191,15 +192,13 @@ def test_token_blocks_hold_the_tokenizer_ids(spark, tmp_path):
 
 
 def test_piece_counts_match_the_tokenizer(spark, sf0001):
-    vocabulary = piece_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    worst = min(s for _, s in vocabulary)
-    unigram = Tokenizer(models.Unigram(
-        [("<unk>", worst), *vocabulary, *((f"<0x{i:02X}>", worst) for i in range(256))], 0, True))
-    unigram.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=True)
-    texts = ODD_TEXTS + [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokenizer = SentencePieceProcessor(model_file=path)
+    texts = ODD_TEXTS + ["a" + " " * n + "(b" + " " * n for n in range(40)] + ["▁a ▁", "  two", "\x00<s>"]
+    texts += [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS).withColumn("n_pieces", F.lit("x"))
-    got = {r.doc_id: r.n_pieces for r in piece_counts.count_pieces(docs, vocabulary).collect()}
-    assert got == {i: len(unigram.encode(t or "").ids) for i, t in enumerate(texts)}
+    got = {r.doc_id: r.n_pieces for r in piece_counts.count_pieces(docs, piece_counts.read_vocabulary(path)).collect()}
+    assert got == {i: len(tokenizer.encode(t or "")) for i, t in enumerate(texts)}
 
 
 def test_pipeline_stages_take_effect(spark, sf0001):
