@@ -29,20 +29,26 @@ from cohortlens.llm.staging import stage
 from cohortlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: Link when 100 * intersection >= PERCENT * union.
+#: Documents link when 100 * intersection >= percent * union; this is the default.
 PERCENT = 85
-BANDS, BAND_REGISTERS = 32, 8
+#: Of pairs at 80 percent, about 3 in 100,000 agree in no band.
+BANDS, BAND_REGISTERS = 44, 7
 REGISTERS = BANDS * BAND_REGISTERS
 BASE, RATE, TOP = 1.001, 20.0, 65_535
 #: Rates this many standard errors below the limit still go to the exact check.
 MARGIN = 4.0
-LOWEST_RATE = PERCENT / 100 - MARGIN * math.sqrt(PERCENT / 100 * (1 - PERCENT / 100) / REGISTERS)
 #: Buckets up to this size are compared by a join, larger ones in blocks.
 JOIN_BUCKET, BLOCK = 64, 512
 
 _MULTIPLIERS = np.random.default_rng(7_919).integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def lowest_rate(percent: int) -> float:
+    """Estimated similarity from which a pair may reach ``percent``."""
+    limit = percent / 100
+    return limit - MARGIN * math.sqrt(limit * (1 - limit) / REGISTERS)
+
+
 def shingle_sets(texts: pa.Array, k: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """Sorted distinct hashes of the k-word shingles of each text (A-Z as a-z).
 
@@ -117,12 +123,12 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
 
-def _likely(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> np.ndarray:
+def _likely(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series, percent: int) -> np.ndarray:
     unpack = lambda s: np.frombuffer(b"".join(s), dtype=np.uint16).reshape(-1, REGISTERS)
-    return estimate_similarity(unpack(a), unpack(b), size_a.to_numpy(float), size_b.to_numpy(float)) >= LOWEST_RATE
+    return estimate_similarity(unpack(a), unpack(b), size_a.to_numpy(float), size_b.to_numpy(float)) >= lowest_rate(percent)
 
 
-def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+def likely_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs ``a, b`` whose sketches allow the wanted similarity."""
     side = lambda c: sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"sketch_{c}"),
                                      F.col("n_shingles").alias(f"size_{c}"))
@@ -130,18 +136,18 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in frames:
             if len(x):
-                yield x.loc[_likely(x.sketch_a, x.sketch_b, x.size_a, x.size_b), ["a", "b"]]
+                yield x.loc[_likely(x.sketch_a, x.sketch_b, x.size_a, x.size_b, percent), ["a", "b"]]
 
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(keep, "a long, b long")
 
 
-def confirmed_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs whose full shingle sets reach the wanted similarity."""
     side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select(
         "a", "b", (F.size("set_a") + F.size("set_b")).alias("total"),
         F.size(F.array_intersect("set_a", "set_b")).alias("common"))
-    return both.where(100 * F.col("common") >= PERCENT * (F.col("total") - F.col("common"))).select("a", "b")
+    return both.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
 def _central_pairs(members: DataFrame) -> DataFrame:
@@ -160,14 +166,14 @@ def _first_common_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(same.any(axis=1), same.argmax(axis=1), -1)
 
 
-def _compare_block(x: pd.DataFrame) -> pd.DataFrame:
+def _compare_block(x: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between different components of one block of a large bucket, one for each document and component.
 
     Partners are tried on their full sets, the likeliest first, until one is close enough.
     """
     sketch = np.frombuffer(b"".join(x.sketch), dtype=np.uint16).reshape(-1, REGISTERS)
     ids, component, own, size = (x[c].to_numpy() for c in ("id", "component", "own", "n_shingles"))
-    sets, links = x.shingles.to_numpy(), []
+    sets, links, lowest = x.shingles.to_numpy(), [], lowest_rate(percent)
     common = np.flatnonzero((sketch == sketch[0]).reshape(len(x), BANDS, BAND_REGISTERS).all(axis=2).all(axis=0))
     for row in np.flatnonzero(own == x.i.iat[0]):
         others = np.flatnonzero((own == x.j.iat[0]) & (component != component[row])
@@ -180,19 +186,20 @@ def _compare_block(x: pd.DataFrame) -> pd.DataFrame:
                                    np.full(len(others), float(size[row])), size[others].astype(float))
         tied = set()
         for n in np.argsort(-rate, kind="stable"):
-            if rate[n] < LOWEST_RATE:
+            if rate[n] < lowest:
                 break
             other = others[n]
             if component[other] in tied:
                 continue
             shared = size[row] + size[other] - len(np.union1d(sets[row], sets[other]))
-            if 100 * shared >= PERCENT * (size[row] + size[other] - shared):
+            if 100 * shared >= percent * (size[row] + size[other] - shared):
                 tied.add(component[other])
                 links.append(sorted((ids[row], ids[other])))
     return pd.DataFrame(np.array(links, dtype=np.int64).reshape(-1, 2), columns=["a", "b"])
 
 
-def _split_links(members: DataFrame, component: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+def _split_links(members: DataFrame, component: DataFrame, sketches: DataFrame, sets: DataFrame,
+                 percent: int) -> DataFrame:
     """Further links inside buckets whose members still lie in different components."""
     rows = members.join(component.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", "n", F.coalesce("component", "id").alias("component"))
@@ -212,14 +219,14 @@ def _split_links(members: DataFrame, component: DataFrame, sketches: DataFrame,
              .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
              .join(sketches.select(F.col("doc_id").alias("id"), "sketch", "n_shingles"), "id")
              .join(sets.withColumnRenamed("doc_id", "id"), "id"))
-    blockwise = large.groupBy("key", "i", "j").applyInPandas(_compare_block, "a long, b long")
-    return confirmed_pairs(likely_pairs(joined, sketches), sets).unionByName(blockwise).distinct()
+    blockwise = large.groupBy("key", "i", "j").applyInPandas(lambda x: _compare_block(x, percent), "a long, b long")
+    return confirmed_pairs(likely_pairs(joined, sketches, percent), sets, percent).unionByName(blockwise).distinct()
 
 
-def group_documents(docs: DataFrame) -> DataFrame:
+def group_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Near-duplicate groups over ``doc_id, text``: ``doc_id, n_shingles, component_id, kept``.
 
-    One row per input row. Texts that are null or hold no word link with
+    Documents link when their shingle sets overlap by at least ``percent``. One row per input row. Texts that are null or hold no word link with
     nothing. Rows that repeat an id count as one document. A null id links with
     nothing and is kept.
     """
@@ -238,8 +245,8 @@ def group_documents(docs: DataFrame) -> DataFrame:
                  .dropDuplicates(["doc_id"]).mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "sets")
 
     chosen = chosen.dropDuplicates(["doc_id"])
-    links = stage(confirmed_pairs(likely_pairs(_central_pairs(members), chosen), sets), "links")
-    more = stage(_split_links(members, connected_components(links), chosen, sets), "links")
+    links = stage(confirmed_pairs(likely_pairs(_central_pairs(members), chosen, percent), sets, percent), "links")
+    more = stage(_split_links(members, connected_components(links), chosen, sets, percent), "links")
     # Repeated ids can tie classes together even without a link.
     twins = usable.join(classes, ["set_a", "set_b"]).where("doc_id != class_id").groupBy("doc_id").agg(
         F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a != b").select("a", "b")
@@ -254,15 +261,15 @@ def group_documents(docs: DataFrame) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document; one document of each group is kept."""
-    return group_documents(read_table(spark, root, "documents"))
+    return group_documents(read_table(spark, root, "documents"), 85)
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` that stay: one document of each near-duplicate group.
 
     Of rows that repeat an id one stays; rows without an id all stay.
     """
-    groups = stage(group_documents(docs).select("doc_id", "kept"), "groups").where("doc_id is not null")
+    groups = stage(group_documents(docs, percent).select("doc_id", "kept"), "groups").where("doc_id is not null")
     gone = groups.where(~F.col("kept")).select("doc_id").distinct()
     repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
     singles = docs.join(gone.unionByName(repeated), "doc_id", "left_anti").select(*docs.columns)

@@ -14,6 +14,9 @@ from cohortlens.llm import contamination, language, mixing, near_duplicates, tok
 from cohortlens.llm.staging import stage
 from cohortlens.sources.tables import read_table
 
+#: Overlap of word shingles, in percent, from which documents count as near-duplicates.
+NEAR_PERCENT = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no language: those that are empty or hold no letter."""
@@ -23,7 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_duplicates.one_of_each_group(docs)
+    return near_duplicates.one_of_each_group(docs, NEAR_PERCENT)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -212,7 +212,7 @@ def test_pipeline_stages_take_effect(spark, sf0001):
         if name == "known_language":
             assert after.count() == docs.count() - 2
         if name == "without_near_duplicates":
-            assert near_duplicates.group_documents(after).where(~F.col("kept")).count() == 0
+            assert near_duplicates.group_documents(after, 80).where(~F.col("kept")).count() == 0
         if name == "without_benchmark":
             items = spark.read.parquet(f"{sf0001}/benchmark.parquet")
             assert contamination.contaminated_pairs(after, items).count() == 0

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cohortlens.llm import embedding_links, near_duplicates, passages
 
 DOCS = "doc_id long, text string"
@@ -47,16 +48,16 @@ def lowest_reachable(ids, linked):
     return low
 
 
-@pytest.mark.parametrize("join_bucket", [64, 1])
-def test_near_duplicates_match_all_pairs(spark, monkeypatch, join_bucket):
+@pytest.mark.parametrize("join_bucket, percent", [(64, 85), (1, 85), (64, 80), (1, 80)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, join_bucket, percent):
     # With the smaller limit, every open bucket is compared in blocks.
     monkeypatch.setattr(near_duplicates, "JOIN_BUCKET", join_bucket)
     rows = invented_documents(1)
     sets = {i: shingles(t) for i, t in rows}
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
-              and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+              and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     low = lowest_reachable(sets, linked)
-    got = near_duplicates.group_documents(spark.createDataFrame(rows, DOCS)).collect()
+    got = near_duplicates.group_documents(spark.createDataFrame(rows, DOCS), percent).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got} == {
         (i, len(s), low[i], low[i] == i) for i, s in sets.items()}
 
@@ -89,6 +90,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.kept for r in got.collect()) == ["a", "c", "d", "e"]
 
 
+def test_corpus_keeps_one_of_copies_that_share_four_fifths(spark):
+    own = [f"w{i}" for i in range(104)]
+    changed = own[:50] + ["x", "y", "z", "u", "v", "w"] + own[56:]  # 90 of 110 shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(own)), (2, " ".join(changed))], DOCS)
+    assert near_duplicates.one_of_each_group(docs).count() == 2
+    assert [r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates.group_documents(none).count() == 0
