@@ -1,25 +1,26 @@
 """Benchmark questions inside documents, also with other numbers, names and units.
 
-Text becomes a template: numbers, names inside a sentence and units of measure
-turn into typed placeholders, all other words lose case and punctuation.
-Windows of template words are hash-joined with those of the benchmark. A match
-counts only if the placeholders agree: one value of the question must always
-stand for the same value of the document, and the other way round.
+Text becomes a template: numbers, capitalised words and units of measure turn
+into typed placeholders, all other words lose case and punctuation. Windows of
+template words are hash-joined with those of the benchmark. A match counts only
+if the placeholders agree: one value of the question must always stand for the
+same value of the document, and the other way round. Windows with too few other
+words are joined with their values, so they match exact copies alone.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.staging import stage
 from cohortlens.sources.tables import read_table
 
-#: Template words of a window. Questions with fewer are matched whole, but not below ``SHORTEST``.
+#: Template words of a window. Questions with fewer are matched whole, below ``SHORTEST`` only with their values.
 WINDOW, SHORTEST = 8, 5
-#: Words of a window that must not be placeholders.
+#: Words of a window that must not be placeholders, or its values count; in short questions all but two.
 LITERALS = 4
 #: Share of a question's windows that a document must hold.
 COVERAGE = 0.5
@@ -34,20 +35,23 @@ UNITS = ("mm cm m km mg g kg ml l inch inches foot feet yard yards mile miles ou
          "metre metres meter meters litre litres liter liters gram grams kilogram kilograms "
          "kilometre kilometres kilometer kilometers degree degrees percent "
          "cent cents dollar dollars euro euros usd eur gbp").split()
-#: Pattern and replacement, in order. ``@`` marks a name, ``#`` a number and ``~`` a unit
+#: Pattern and replacement, in order. ``@`` marks a capitalised word, ``#`` a number and ``~`` a unit
 #: after a number; the value stays behind the mark.
+OTHER_MARKS = (r"[#@~^=]+", "-")
+CAPITAL = r"(?<![^\x20\x09-\x0D])(?=[^\p{L}\p{Nd}@\x20\x09-\x0D]*\p{Lu})"
 MARKS = (
-    (r"[#@~]+", "-"),
-    (r"\x20(?<=[\p{Ll}\p{Nd}][,;]?\x20)(?=\p{Lu})", " @"),
     (r"(?<![^\x20\x09-\x0D])(?=[^\p{L}@\x20\x09-\x0D]*\p{Nd})", "#"),
-    (r"[^\p{L}\p{M}\p{Nd}#@~\x20\x09-\x0D]+", ""),
+    (r"[^\p{L}\p{M}\p{Nd}#@~^\x20\x09-\x0D]+", ""),
 )
+#: In questions, ``^`` marks capitalised words that may owe their capital to the start of a sentence.
+INSIDE = (r"\x20(?<=[\p{Ll}\p{Nd}][,;]?\x20)(?=\p{Lu})", " @")
 UNIT = (r"(#[\p{L}\p{Nd}]+\x20)(?=(?:" + "|".join(UNITS) + r")(?![\p{L}\p{Nd}]))", "$1~")
 
 
-def marked(text: Column) -> Column:
-    """The text in lower case without punctuation, each number, name and unit behind its mark."""
-    plain = reduce(lambda t, mark: F.regexp_replace(t, *mark), MARKS, text)
+def marked(text: Column, openings: bool = False) -> Column:
+    """The text in lower case without punctuation, each number, capitalised word and unit behind its mark."""
+    capitals = [INSIDE, (CAPITAL, "^")] if openings else [(CAPITAL, "@")]
+    plain = reduce(lambda t, mark: F.regexp_replace(t, *mark), [OTHER_MARKS, *capitals, *MARKS], text)
     return F.regexp_replace(F.lower(plain), *UNIT)
 
 
@@ -64,64 +68,134 @@ def word_hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def window_keys(hashes: Column, length: Column | int) -> Column:
-    """Hash of every window of ``length`` word hashes, in order; null for shorter texts."""
-    length = F.lit(length) if isinstance(length, int) else length
-    starts = F.when(F.size(hashes) >= length, F.sequence(F.lit(1), F.size(hashes) - length + 1))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, length)))
+def hashed(marked_text: Column) -> Column:
+    """Hashes of the template words and of the words with their values."""
+    return F.struct(word_hashes(words_of(template(marked_text))).alias("template"),
+                    word_hashes(words_of(F.translate(marked_text, "#@~", ""))).alias("exact"))
 
 
-def _windows(texts: DataFrame, length: Column | int, *keep: str) -> DataFrame:
-    """``keep..., position, key, slots`` of every window; slots are its marked words."""
-    texts = texts.select(*keep, marked(F.col("text")).alias("marked"))
-    texts = texts.select(*keep, words_of(F.col("marked")).alias("words"),
-                         word_hashes(words_of(template(F.col("marked")))).alias("hashes"))
-    length = F.lit(length) if isinstance(length, int) else length
-    is_slot = lambda w: F.substring(w, 1, 1).isin("#", "@", "~")
-    return (texts.select(*keep, "words", F.posexplode(window_keys(F.col("hashes"), length)).alias("position", "key"))
-            .withColumn("slots", F.filter(F.slice("words", F.col("position") + 1, length), is_slot))
-            .drop("words"))
+def slot_flags(hashes: Column) -> Column:
+    """Which template words are placeholders."""
+    return F.transform(hashes["template"], lambda h: reduce(
+        lambda a, b: a | b, [h == F.xxhash64(F.lit(mark)) for mark in "#@~"]))
+
+
+def _starts(words: Column, length: Column) -> Column:
+    return F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
+
+
+def exact_key(hashes: Column, start: Column, length: Column) -> Column:
+    return F.xxhash64(F.slice(hashes["exact"], start, length), F.lit("exact"))
+
+
+def has_template(flags: Column, start: Column, length: Column) -> Column:
+    """Whether a window has enough words besides its placeholders."""
+    literals = F.size(F.array_remove(F.slice(flags, start, length), True))
+    return (length >= SHORTEST) & (literals >= F.least(F.lit(LITERALS), length - 2))
+
+
+def window_key(hashes: Column, flags: Column, start: Column, length: Column) -> Column:
+    return F.when(has_template(flags, start, length), F.xxhash64(F.slice(hashes["template"], start, length))).otherwise(
+        exact_key(hashes, start, length))
+
+
+def _window_keys(texts: DataFrame, length: int, *keep: str) -> DataFrame:
+    """``keep..., position, key`` of every window of ``length`` words, from ``hashes`` and ``flags``."""
+    n = F.lit(length)
+    return texts.select(*keep, F.posexplode(F.transform(
+        _starts(F.col("hashes.exact"), n),
+        lambda i: window_key(F.col("hashes"), F.col("flags"), i, n))).alias("position", "key"))
+
+
+def _hashed_texts(texts: DataFrame) -> DataFrame:
+    """``doc_id, marked, hashes, flags``."""
+    return (texts.select("doc_id", marked(F.col("text")).alias("marked"))
+            .select("doc_id", "marked", hashed(F.col("marked")).alias("hashes"))
+            .select("doc_id", "marked", "hashes", slot_flags(F.col("hashes")).alias("flags")))
+
+
+def _slots(words: Column, marks: str) -> Column:
+    return F.filter(words, lambda w: F.substring(w, 1, 1).isin(*marks))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of every question: ``item_id, length, position, key, slots, windows`` (their number)."""
-    size = F.size(words_of(marked(F.col("text"))))
-    items = benchmark.select("item_id", "text", F.least(F.lit(WINDOW), size).alias("length"))
-    found = _windows(items.where(F.col("length") >= SHORTEST), F.col("length"), "item_id", "length")
-    found = found.where(F.col("length") - F.size("slots") >= F.least(F.lit(LITERALS), F.col("length") - 1))
-    number = found.groupBy("item_id").agg(F.count(F.lit(1)).alias("windows"))
-    return stage(found.join(number, "item_id"), "benchmark-windows")
+    """Windows of every question: ``item_id, length, at, key, exact, asked, windows`` (their number).
+
+    Capitalised words are looked for as placeholders and in lower case, there all
+    of them or only those that open a sentence. ``asked`` has the placeholders' values; ``=`` marks an opening word that
+    the benchmark also has in lower case, so it is no name and has to stay.
+    """
+    items = benchmark.select("item_id", marked(F.col("text"), openings=True).alias("marked"))
+    items = items.withColumn("words", words_of(F.col("marked"))).where(F.size("words") > 0)
+    items = stage(items.withColumn("length", F.least(F.lit(WINDOW), F.size("words"))), "benchmark-words")
+    every = items.select("item_id", F.explode("words").alias("word"))
+    common = every.where(~F.substring("word", 1, 1).isin(*"#@~^")).select("word").distinct()
+    fixed = (every.where("word like '^%'").select("item_id", F.expr("substring(word, 2)").alias("word"))
+             .join(common, "word").groupBy("item_id").agg(F.collect_set("word").alias("fixed")))
+    items = items.join(fixed, "item_id", "left").withColumn("fixed", F.coalesce("fixed", F.array().cast("array<string>")))
+
+    for name, pattern, mark in (("as_name", r"\^", "@"), ("as_word", r"\^", ""), ("as_lower", r"[@^]", "")):
+        items = items.withColumn(name, hashed(F.regexp_replace("marked", pattern, mark)))
+        items = items.withColumn(f"{name}_flags", slot_flags(F.col(name)))
+    length = F.col("length")
+    found = items.withColumn("start", F.explode(_starts(F.col("words"), length)))
+    start = F.col("start")
+    own = F.slice("words", start, length)
+    asked = F.transform(_slots(own, "#@~^"), lambda w: F.when(
+        w.startswith("^"), F.concat(F.when(F.array_contains(F.col("fixed"), F.substring(w, 2, 1 << 30)), "=").otherwise("@"),
+                                    F.substring(w, 2, 1 << 30))).otherwise(w))
+    row = lambda key, exact, slots: F.struct(key.alias("key"), F.lit(exact).alias("exact"), slots.alias("asked"))
+    exact = exact_key(F.col("as_name"), start, length)
+    found = found.select(
+        "item_id", "length", (start - 1).alias("at"), has_template(F.col("as_name_flags"), start, length).alias("open"),
+        F.explode(F.array(
+            row(exact, True, asked),
+            row(window_key(F.col("as_name"), F.col("as_name_flags"), start, length), False, asked),
+            row(window_key(F.col("as_word"), F.col("as_word_flags"), start, length), False, _slots(own, "#@~")),
+            row(window_key(F.col("as_lower"), F.col("as_lower_flags"), start, length), False, _slots(own, "#~")))).alias("row"))
+    found = found.select("item_id", "length", "at", "open", "row.*")
+    # Windows without a template count only in questions that have no other.
+    number = found.groupBy("item_id").agg(F.max("open").alias("any_open"), F.count_distinct("at").alias("closed"),
+                                          F.count_distinct(F.when(F.col("open"), F.col("at"))).alias("opened"))
+    found = found.join(number, "item_id").where("open = any_open").withColumn(
+        "windows", F.when(F.col("any_open"), F.col("opened")).otherwise(F.col("closed")))
+    first = F.row_number().over(Window.partitionBy("item_id", "at", "key").orderBy(F.desc("exact"), F.desc(F.size("asked"))))
+    return stage(found.withColumn("first", first).where("first = 1").select(
+        "item_id", "length", "at", "key", "exact", "asked", "windows"), "benchmark-windows")
 
 
 def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """Questions found in documents: ``doc_id, item_id, coverage``, one row per pair.
 
     ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``. Null
-    texts match nothing, and so do questions of fewer than five words. Rows
-    without an id are not reported. Rows that repeat an id count as one.
+    texts and questions without a word match nothing; questions of fewer than five
+    words match only word for word. Rows without an id are not reported. Rows that
+    repeat an id count as one.
     """
     items = benchmark_windows(benchmark.where("item_id is not null"))
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    lengths = [r[0] for r in items.select("length").distinct().collect()]  # at most 4 values
-    size = items.agg(F.sum(F.octet_length(F.array_join("slots", " ")) + WINDOW_BYTES)).first()[0] or 0
+    lengths = [r[0] for r in items.select("length").distinct().collect()]  # at most 8 values
+    size = items.agg(F.sum(F.octet_length(F.array_join("asked", " ")) + WINDOW_BYTES)).first()[0] or 0
     fit = F.broadcast if size <= BROADCAST_BYTES else lambda df: df
 
     keys = items.select("length", "key").distinct()
-    plain = docs.select("doc_id", word_hashes(words_of(template(marked(F.col("text"))))).alias("hashes"))
     if not lengths:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, coverage double")
-    hits = [plain.select("doc_id", F.explode(window_keys(F.col("hashes"), n)).alias("key"))
-            .join(fit(keys.where(F.col("length") == n).select("key")), "key", "left_semi").select("doc_id")
-            for n in lengths]
+    plain = _hashed_texts(docs)
+    hits = [_window_keys(plain, n, "doc_id").join(
+        fit(keys.where(F.col("length") == n).select("key")), "key", "left_semi").select("doc_id") for n in lengths]
     suspects = stage(reduce(DataFrame.unionByName, hits).distinct(), "suspects")
 
-    texts = docs.join(suspects, "doc_id", "left_semi")
+    texts = _hashed_texts(docs.join(suspects, "doc_id", "left_semi")).withColumn("words", words_of(F.col("marked")))
     found = reduce(DataFrame.unionByName, [
-        _windows(texts, n, "doc_id").join(
-            fit(items.where(F.col("length") == n).withColumnsRenamed({"position": "at", "slots": "asked"})), "key")
-        for n in lengths])
+        _window_keys(texts, n, "doc_id", "words").join(fit(items.where(F.col("length") == n)), "key") for n in lengths])
+    slots = _slots(F.slice("words", F.col("position") + 1, F.col("length")), "#@~")
+    found = found.withColumn("slots", F.when(F.col("exact"), F.col("asked")).otherwise(slots)).withColumn(
+        "pairs", F.arrays_zip("asked", "slots")).drop("words")
+    value = lambda slot: F.substring(slot, 2, 1 << 30)
+    found = found.where(F.forall("pairs", lambda p: ~p["asked"].startswith("=") | (value(p["asked"]) == value(p["slots"]))))
     aligned = found.groupBy("doc_id", "item_id", "windows", (F.col("position") - F.col("at")).alias("shift")).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))).alias("pairs"),
+        F.array_distinct(F.flatten(F.collect_set(F.filter("pairs", lambda p: ~p["asked"].startswith("="))))).alias("pairs"),
         F.collect_set("at").alias("at"))
     one_to_one = ((F.size("pairs") == F.size(F.array_distinct("pairs.asked")))
                   & (F.size("pairs") == F.size(F.array_distinct("pairs.slots"))))

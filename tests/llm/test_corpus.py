@@ -173,6 +173,25 @@ def test_questions_with_other_values_are_found(spark):
     assert contamination.contaminated_pairs(docs.limit(0), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("question", [
+    "What is 17 + 25 - 9 + 4?", "Solve 3 + 4 * 2 - 6 / 3 + 9 for the value.", "Define entropy.", "12 km 7 kg 9 m 3 cm 4 l"])
+def test_questions_of_values_are_found_as_exact_copies(spark, question):
+    docs = spark.createDataFrame([(1, f"First some text. {question} Then more."), (2, "What is 18 + 25 - 9 + 4? Solve entropy."),
+                                  (3, question.lower()), (4, question.upper())], DOCS)
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert {r.doc_id for r in contamination.contaminated_pairs(docs, benchmark).collect()} == {1, 3, 4}
+
+
+def test_names_that_open_a_sentence_may_change(spark):
+    question = ("Tom has 12 red marbles. Anna has 7 more marbles than Tom. Ben has twice as many as Anna. "
+                "How many marbles does Ben have?")
+    changed = question.replace("Tom", "Maria").replace("Anna", "Paul").replace("Ben", "Eva").replace("12", "31").replace("7", "5")
+    docs = spark.createDataFrame([(1, changed), (2, "Once more: " + changed), (3, changed.replace("than Maria", "than Eva")),
+                                  (4, question.lower())], DOCS)
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert {r.doc_id for r in contamination.contaminated_pairs(docs, benchmark).collect()} == {1, 2, 4}
+
+
 def test_token_blocks_hold_the_tokenizer_ids(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
