@@ -164,7 +164,11 @@ def score_texts(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
 
 
 def train(labelled: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityModel:
-    """Fit on at most ``rows`` documents of each class of ``doc_id, text, toxic`` (0 or 1)."""
+    """Fit on at most ``rows`` documents of each class of ``doc_id, text, toxic`` (0 or 1).
+
+    The bias then makes up for the class that was sampled more thinly, so scores
+    mean the same for tables of every size.
+    """
     labelled = labelled.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     ids = labelled.select("doc_id", "toxic")
     number = {r["toxic"]: r["count"] for r in ids.groupBy("toxic").count().collect()}
@@ -172,7 +176,11 @@ def train(labelled: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityModel:
     sample = labelled.join(chosen[0].unionByName(chosen[1]).select("doc_id").distinct(), "doc_id", "left_semi").select(
         "doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "toxic"], kind="stable")
     texts = [None if pd.isna(t) else t for t in sample["text"]]
-    return fit(texts, sample["toxic"].to_numpy(int), number.get(1, 0) / max(1, sum(number.values())))
+    model = fit(texts, sample["toxic"].to_numpy(int), number.get(1, 0) / max(1, sum(number.values())))
+    if len(number) == 2:
+        clean, toxic = (min(1.0, rows / number[c]) for c in (0, 1))
+        model.head["bias"] = model.head["bias"] + np.float32(np.log(clean / toxic))
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -84,6 +84,17 @@ def test_toxicity_of_held_out_documents(spark):
     assert (toxic >= 0.7).mean() > 0.7 and (clean >= 0.7).mean() < 0.02
 
 
+def test_toxicity_does_not_depend_on_the_sampled_share(spark):
+    # Made up for this test: every toxic text holds the word, and so does every fifth clean one.
+    rng = np.random.default_rng(6)
+    text = lambda marked: " ".join([*(f"w{i}" for i in rng.integers(0, 60, 12)), "grubfoul" if marked else "plain"])
+    rows = [(i, text(i % 11 == 0 or i % 5 == 0), int(i % 11 == 0)) for i in range(2200)]
+    labelled = spark.createDataFrame(rows, DOCS + ", toxic int")
+    fresh = pa.array([text(True) for _ in range(200)])
+    whole, sampled = (toxicity.score_texts(toxicity.train(labelled, n), fresh).mean() for n in (3000, 200))
+    assert whole < 0.5 and sampled < 0.5 and abs(whole - sampled) < 0.15
+
+
 def test_layouts_never_seen_before_are_labelled_right():
     words = [f"w{i}" for i in range(900)]
     model, vectors = page_text.fit(words), page_text.BlockVectors()
