@@ -33,9 +33,15 @@ CALL_BLOCKS = 20_000
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is never text of the page.
-HIDDEN_TAGS = "script|style|noscript|template|head|svg|select|textarea|button|iframe|object"
-_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN_TAGS})(?=[\s/>]).*?(?:</(?P=hidden)\s*>|\Z)"
+#: Elements whose content is never text of the page. Those of ``RAW`` hold no markup and run on to the end of a
+#: page that does not close them; of the others, only the tag itself is left out then.
+RAW = frozenset("script style textarea iframe".split())
+HIDDEN_TAGS = RAW | frozenset("noscript template svg select button object".split())
+_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in HIDDEN_TAGS}
+#: What may stand in a head; any other tag ends it.
+HEAD_TAGS = HIDDEN_TAGS - {"svg", "select", "textarea", "button", "iframe", "object"} | frozenset(
+    "html head title meta link base basefont bgsound".split())
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)"
                      r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
                      re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -48,6 +54,7 @@ CLOSED_BY = {"p": None, "li": "li", "td": "td th tr", "th": "td th tr", "tr": "t
 def leaf_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """Tag path and text of every block with text, in page order."""
     found, stack, text = [], [], []
+    unclosed, in_head, in_title = set(), False, False
 
     def close_block() -> None:
         whole = _BLANKS.sub(" ", html.unescape("".join(text))).strip()
@@ -56,12 +63,33 @@ def leaf_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         text.clear()
 
     at = 0
-    for match in _MARKUP.finditer(page):
-        text.append(page[at:match.start()])
+    while match := _MARKUP.search(page, at):
+        before = page[at:match.start()]
+        in_head = in_head and (in_title or not before.strip())
+        if not in_head:
+            text.append(before)
         at = match.end()
         tag = (match["tag"] or "").lower()
         if not tag:
             continue
+        if in_head:
+            in_title = tag == "title" and not match["close"]
+            in_head = tag in HEAD_TAGS and not (match["close"] and tag in ("head", "html"))
+        if tag in HIDDEN_TAGS and not match["close"]:
+            if tag == "svg" and match["rest"].endswith("/"):
+                continue
+            end = None if tag in unclosed else _ENDS[tag].search(page, at)
+            if end:
+                at = end.end()
+            elif tag in RAW:
+                at = len(page)
+            else:
+                unclosed.add(tag)
+            continue
+        if tag == "head" and not match["close"]:
+            in_head = True
+        if in_head or tag in HIDDEN_TAGS or tag == "head":
+            continue
         if tag in INLINE:
             if tag == "br":
                 text.append(" ")
@@ -79,7 +107,8 @@ def leaf_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if tag not in VOID and not match["rest"].endswith("/"):
             names = " ".join("".join(n) for n in _NAMED.findall(match["rest"]))
             stack.append((tag, [tag, *(f".{p.lower()}" for p in _PARTS.findall(names))]))
-    text.append(page[at:])
+    if not (in_head and in_title):
+        text.append(page[at:])
     close_block()
     return found
 

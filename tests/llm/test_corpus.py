@@ -115,6 +115,19 @@ def test_blocks_of_a_torn_page():
     assert blocks[-6][0] == ("div", ".main", ".text")
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<html><head><title>t</title><script>'<p>'</script><body><p>a<p>b", ["a", "b"]),
+    ("<head><meta charset=x><title>t</title><p>a</p>", ["a"]),
+    ("<head><title>t</title>a <b>b</b>", ["a b"]),
+    ("<head><title>t</title></head><p>a</p>", ["a"]),
+    ('<article><p>a <svg class="i"/> b</p><p>c</p><svg><text>x</text></svg></article><p>d', ["a b", "c", "d"]),
+    ("<p>a<svg><path d='m'><p>b", ["a", "b"]),
+    ("<p>a <button>x</button> b<button><p>c<style>p{}", ["a b", "c"]),
+])
+def test_hidden_elements_end_where_they_must(page, texts):
+    assert [t for _, t in page_text.leaf_blocks(page)] == texts
+
+
 def test_pages_without_text(spark):
     model = page_text.fit(["word"])
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<html><nav><li>menu</li></nav></html>"), (None, "u", "<p>")]
