@@ -9,6 +9,7 @@ partners at the similarity limit is reached. All pairs met are checked exactly.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,12 +23,12 @@ from cohortlens.llm.staging import stage
 from cohortlens.sources.tables import read_table
 
 LIMIT = 0.9
-#: Vectors that train the codebooks, and codewords of each half.
+#: Vectors that train the codebooks, and the fewest codewords of each half.
 TRAIN_ROWS, CODEWORDS = 20_000, 12
 #: Share of pairs exactly at the limit that the traversal has to meet.
 RECALL = 0.995
-#: Rows of a cell that one task compares.
-BLOCK = 2048
+#: Members of a cell, and vectors that visit it, that one task compares.
+BLOCK, VISITORS = 2048, 8192
 
 
 @dataclass
@@ -74,14 +75,20 @@ def _codebook(points: np.ndarray, size: int, rng: np.random.Generator) -> np.nda
     return centres
 
 
-def fit_index(sample: np.ndarray, limit: float = LIMIT, recall: float = RECALL, seed: int = 3) -> MultiIndex:
+def codewords(vectors: int) -> int:
+    """Codewords of each half for which a cell has about ``BLOCK`` vectors at most."""
+    return max(CODEWORDS, math.ceil(math.sqrt(vectors / BLOCK)))
+
+
+def fit_index(sample: np.ndarray, limit: float = LIMIT, recall: float = RECALL, seed: int = 3,
+              size: int = CODEWORDS) -> MultiIndex:
     """Codebooks from unit vectors, and the reach from partners drawn exactly at the limit.
 
     Either vector of a pair may find the other, so the easier way counts.
     """
     rng = np.random.default_rng(seed)
     half = -(-sample.shape[1] // 2)
-    index = MultiIndex([_codebook(part, CODEWORDS, rng) for part in (sample[:, :half], sample[:, half:])], 0.0)
+    index = MultiIndex([_codebook(part, size, rng) for part in (sample[:, :half], sample[:, half:])], 0.0)
     own = sample[rng.choice(len(sample), min(len(sample), 4000), replace=False)]
     side = rng.normal(size=own.shape)
     side -= (side * own).sum(1)[:, None] * own
@@ -120,11 +127,11 @@ def _compare(limit: float):
     def compare(x: pd.DataFrame) -> pd.DataFrame:
         vectors = unit_vectors(x.vector)
         ids, weight, home = (x[c].to_numpy() for c in ("vec_id", "copies", "home"))
-        members = np.flatnonzero(x.member)
+        members, visitors = np.flatnonzero(x.member), np.flatnonzero(~x.member)
         cell = x.cell.iat[0]
         links, edges = np.zeros(len(x), np.int64), [np.zeros((0, 2), np.int64)]
-        for start in range(0, len(x), BLOCK):
-            asking = np.arange(start, min(len(x), start + BLOCK))
+        for start in range(0, len(visitors), BLOCK):
+            asking = visitors[start:start + BLOCK]
             near = vectors[asking] @ vectors[members].T >= limit
             near &= ids[asking][:, None] != ids[members][None, :]
             if not near.any():
@@ -162,14 +169,14 @@ def link_vectors(vectors: DataFrame, limit: float = LIMIT) -> DataFrame:
     usable = F.coalesce(~bad & F.exists("embedding", lambda v: v != 0), F.lit(False)) & F.col("vec_id").isNotNull()
     classes = stage(vectors.where(usable).groupBy("embedding").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    width = classes.agg(F.max(F.size("embedding"))).first()[0]
+    width, number = classes.agg(F.max(F.size("embedding")), F.count(F.lit(1))).first()
     if width is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                               F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     padded = F.concat("embedding", F.array_repeat(F.lit(0.0).cast("double"), F.lit(width) - F.size("embedding")))
     classes = classes.select("vec_id", "copies", "embedding", padded.cast("array<double>").alias("vector"))
     sample = classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRAIN_ROWS).select("vector").toPandas()
-    index = classes.sparkSession.sparkContext.broadcast(fit_index(unit_vectors(sample.vector), limit))
+    index = classes.sparkSession.sparkContext.broadcast(fit_index(unit_vectors(sample.vector), limit, size=codewords(number)))
 
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in frames:
@@ -179,14 +186,19 @@ def link_vectors(vectors: DataFrame, limit: float = LIMIT) -> DataFrame:
 
     placed = stage(classes.select("vec_id", "copies", "vector").mapInPandas(
         visit, "vec_id long, copies long, vector array<double>, cells array<int>, home int"), "cells")
-    # The members of a large cell are dealt to blocks; whoever visits the cell is sent to each of them.
-    blocks = placed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
-    sent = (placed.withColumn("cell", F.explode("cells")).join(blocks, "cell")
-            .withColumn("own", F.when(F.col("home") == F.col("cell"), block))
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumn("member", F.coalesce(F.col("own") == F.col("block"), F.lit(False))))
-    met = stage(sent.groupBy("cell", "block").applyInPandas(
+    # Members of a cell and its visitors, members too, are dealt to blocks; every pair of blocks is one group.
+    visits = placed.withColumn("cell", F.explode("cells"))
+    dealt = lambda size: F.ceil(F.count(F.lit(1)) / size).cast("int")
+    blocks = placed.groupBy(F.col("home").alias("cell")).agg(dealt(BLOCK).alias("member_blocks")).join(
+        visits.groupBy("cell").agg(dealt(VISITORS).alias("visitor_blocks")), "cell")
+    own = lambda count: F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    members = (placed.withColumn("cell", F.col("home")).join(blocks, "cell").withColumn("member", F.lit(True))
+               .withColumn("block", own("member_blocks")).withColumn("visitors", every("visitor_blocks")))
+    visitors = (visits.join(blocks, "cell").withColumn("member", F.lit(False))
+                .withColumn("visitors", own("visitor_blocks")).withColumn("block", every("member_blocks")))
+    met = stage(members.unionByName(visitors).drop("member_blocks", "visitor_blocks")
+                .groupBy("cell", "block", "visitors").applyInPandas(
         _compare(limit), "a long, b long, links long, edge boolean"), "met")
 
     links = met.where(~F.col("edge")).groupBy(F.col("a").alias("class_id")).agg(F.sum("links").alias("others"))

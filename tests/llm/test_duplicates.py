@@ -148,3 +148,27 @@ def test_similar_vectors_match_all_pairs(spark):
     assert all(got[i].n_links <= near[i].sum() for i in range(len(vectors)))
     assert sum(got[i].component_id == low[i] for i in low) >= 0.97 * len(low)
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _ in odd)
+
+
+def test_tasks_stay_small_when_all_vectors_share_a_cell(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "BLOCK", 16)
+    monkeypatch.setattr(embedding_links, "VISITORS", 32)
+    compare = embedding_links._compare(0.9)
+
+    def small_only(x):
+        assert len(x) <= 120, len(x)
+        return compare(x)
+
+    monkeypatch.setattr(embedding_links, "_compare", lambda limit: small_only)
+    rng = np.random.default_rng(8)
+    close = 1 + rng.normal(size=(400, 8)) * 0.01
+    rows = [(i, v.tolist()) for i, v in enumerate(close)]
+    far = [(1000 + i, v.tolist()) for i, v in enumerate(np.concatenate([np.eye(8), -np.eye(8)]))]
+    got = embedding_links.link_vectors(spark.createDataFrame(rows + far, "vec_id long, embedding array<double>")).collect()
+    assert {(r.n_links, r.component_id) for r in got if r.vec_id < 1000} == {(399, 0)}
+    assert all(r.n_links == 0 for r in got if r.vec_id >= 1000)
+
+
+def test_codewords_grow_with_the_vectors():
+    assert embedding_links.codewords(1000) == 12
+    assert all(n / embedding_links.codewords(n) ** 2 <= embedding_links.BLOCK for n in (10**6, 10**8, 10**9))
