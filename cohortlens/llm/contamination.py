@@ -27,7 +27,7 @@ COVERAGE = 0.5
 #: Benchmark windows up to this many bytes are sent to every executor; more are joined by a shuffle.
 BROADCAST_BYTES = 32 << 20
 #: Bytes of a window besides the text of its slots.
-WINDOW_BYTES = 128
+WINDOW_BYTES = 160
 
 BLANK = r"[\x20\x09-\x0D]+"
 UNITS = ("mm cm m km mg g kg ml l inch inches foot feet yard yards mile miles ounce ounces pound pounds "
@@ -43,6 +43,8 @@ MARKS = (
     (r"(?<![^\x20\x09-\x0D])(?=[^\p{L}@\x20\x09-\x0D]*\p{Nd})", "#"),
     (r"[^\p{L}\p{M}\p{Nd}#@~^\x20\x09-\x0D]+", ""),
 )
+#: Start of a word that turns into ``@`` in a text of capitals.
+ANY_CASE = r"(?<![^\x20\x09-\x0D])[~@^]?(?=[\p{L}\p{M}])"
 #: In questions, ``^`` marks capitalised words that may owe their capital to the start of a sentence.
 INSIDE = (r"\x20(?<=[\p{Ll}\p{Nd}][,;]?\x20)(?=\p{Lu})", " @")
 UNIT = (r"(#[\p{L}\p{Nd}]+\x20)(?=(?:" + "|".join(UNITS) + r")(?![\p{L}\p{Nd}]))", "$1~")
@@ -84,6 +86,10 @@ def _starts(words: Column, length: Column) -> Column:
     return F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
 
 
+def template_key(hashes: Column, start: Column, length: Column) -> Column:
+    return F.xxhash64(F.slice(hashes, start, length))
+
+
 def exact_key(hashes: Column, start: Column, length: Column) -> Column:
     return F.xxhash64(F.slice(hashes["exact"], start, length), F.lit("exact"))
 
@@ -95,7 +101,7 @@ def has_template(flags: Column, start: Column, length: Column) -> Column:
 
 
 def window_key(hashes: Column, flags: Column, start: Column, length: Column) -> Column:
-    return F.when(has_template(flags, start, length), F.xxhash64(F.slice(hashes["template"], start, length))).otherwise(
+    return F.when(has_template(flags, start, length), template_key(hashes["template"], start, length)).otherwise(
         exact_key(hashes, start, length))
 
 
@@ -119,11 +125,12 @@ def _slots(words: Column, marks: str) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of every question: ``item_id, length, at, key, exact, asked, windows`` (their number).
+    """Windows of every question: ``item_id, length, at, key, exact, asked, templates, windows`` (their number).
 
     Capitalised words are looked for as placeholders and in lower case, there all
     of them or only those that open a sentence. ``asked`` has the placeholders' values; ``=`` marks an opening word that
-    the benchmark also has in lower case, so it is no name and has to stay.
+    the benchmark also has in lower case, so it is no name and has to stay. A document that holds
+    the window has one of its ``templates``.
     """
     items = benchmark.select("item_id", marked(F.col("text"), openings=True).alias("marked"))
     items = items.withColumn("words", words_of(F.col("marked"))).where(F.size("words") > 0)
@@ -137,6 +144,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     for name, pattern, mark in (("as_name", r"\^", "@"), ("as_word", r"\^", ""), ("as_lower", r"[@^]", "")):
         items = items.withColumn(name, hashed(F.regexp_replace("marked", pattern, mark)))
         items = items.withColumn(f"{name}_flags", slot_flags(F.col(name)))
+    items = items.withColumn("as_capitals", word_hashes(words_of(template(F.regexp_replace("marked", ANY_CASE, "@")))))
     length = F.col("length")
     found = items.withColumn("start", F.explode(_starts(F.col("words"), length)))
     start = F.col("start")
@@ -152,8 +160,10 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
             row(exact, True, asked),
             row(window_key(F.col("as_name"), F.col("as_name_flags"), start, length), False, asked),
             row(window_key(F.col("as_word"), F.col("as_word_flags"), start, length), False, _slots(own, "#@~")),
-            row(window_key(F.col("as_lower"), F.col("as_lower_flags"), start, length), False, _slots(own, "#~")))).alias("row"))
-    found = found.select("item_id", "length", "at", "open", "row.*")
+            row(window_key(F.col("as_lower"), F.col("as_lower_flags"), start, length), False, _slots(own, "#~")))).alias("row"),
+        F.array(*(template_key(F.col(c), start, length) for c in (
+            "as_name.template", "as_word.template", "as_lower.template", "as_capitals"))).alias("templates"))
+    found = found.select("item_id", "length", "at", "open", "templates", "row.*")
     # Windows without a template count only in questions that have no other.
     number = found.groupBy("item_id").agg(F.max("open").alias("any_open"), F.count_distinct("at").alias("closed"),
                                           F.count_distinct(F.when(F.col("open"), F.col("at"))).alias("opened"))
@@ -161,7 +171,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         "windows", F.when(F.col("any_open"), F.col("opened")).otherwise(F.col("closed")))
     first = F.row_number().over(Window.partitionBy("item_id", "at", "key").orderBy(F.desc("exact"), F.desc(F.size("asked"))))
     return stage(found.withColumn("first", first).where("first = 1").select(
-        "item_id", "length", "at", "key", "exact", "asked", "windows"), "benchmark-windows")
+        "item_id", "length", "at", "key", "exact", "asked", "templates", "windows"), "benchmark-windows")
 
 
 def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
@@ -178,17 +188,19 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, coverage: float =
     size = items.agg(F.sum(F.octet_length(F.array_join("asked", " ")) + WINDOW_BYTES)).first()[0] or 0
     fit = F.broadcast if size <= BROADCAST_BYTES else lambda df: df
 
-    keys = items.select("length", "key").distinct()
+    # Templates alone are cheap to compare; values are looked at only in the documents that share one.
+    keys = items.select("length", F.explode("templates").alias("key")).distinct()
     if not lengths:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, coverage double")
-    plain = _hashed_texts(docs)
-    hits = [_window_keys(plain, n, "doc_id").join(
+    plain = docs.select("doc_id", word_hashes(words_of(template(marked(F.col("text"))))).alias("hashes"))
+    hits = [plain.select("doc_id", F.explode(F.transform(
+        _starts(F.col("hashes"), F.lit(n)), lambda i: template_key(F.col("hashes"), i, F.lit(n)))).alias("key")).join(
         fit(keys.where(F.col("length") == n).select("key")), "key", "left_semi").select("doc_id") for n in lengths]
     suspects = stage(reduce(DataFrame.unionByName, hits).distinct(), "suspects")
 
     texts = _hashed_texts(docs.join(suspects, "doc_id", "left_semi")).withColumn("words", words_of(F.col("marked")))
     found = reduce(DataFrame.unionByName, [
-        _window_keys(texts, n, "doc_id", "words").join(fit(items.where(F.col("length") == n)), "key") for n in lengths])
+        _window_keys(texts, n, "doc_id", "words").join(fit(items.where(F.col("length") == n).drop("templates")), "key") for n in lengths])
     slots = _slots(F.slice("words", F.col("position") + 1, F.col("length")), "#@~")
     found = found.withColumn("slots", F.when(F.col("exact"), F.col("asked")).otherwise(slots)).withColumn(
         "pairs", F.arrays_zip("asked", "slots")).drop("words")
