@@ -95,11 +95,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def scan(texts: pa.Array) -> Words:
-    """Find the words of every text."""
+def scan(texts: pa.Array, between: np.ndarray = SPACE) -> Words:
+    """Find the words of every text; ``between`` marks the bytes that are in no word."""
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = ~between[data]
     border = np.zeros(len(data) + 1, dtype=bool)
     border[offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | border))
