@@ -13,7 +13,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm import words
@@ -23,6 +23,8 @@ from cohortlens.sources.tables import read_table
 WINDOW = 13
 SHORTEST = 5
 _CHECK_SEED = 97
+#: One document in SAMPLE shows which keys are common: those with at least COMMON rows there, MOST_COMMON at most.
+SAMPLE, COMMON, MOST_COMMON = 64, 1000, 10_000
 
 
 def doubling_lengths(window: int) -> list[int]:
@@ -96,15 +98,28 @@ def _extend(lengths: list[int], level: int) -> Callable:
     return extend
 
 
-def _repeated(rows: DataFrame, by: list[str], earlier: bool) -> DataFrame:
-    """Per document, the keys that another document has too: ``doc_id, keys``.
+def _repeated(docs: DataFrame, windows: Callable[[DataFrame], DataFrame], by: list[str], earlier: bool) -> DataFrame:
+    """Per document, the keys of its ``windows`` that another document has too: ``doc_id, keys``.
 
-    ``earlier`` asks for a document with a smaller id.
+    ``earlier`` asks for a document with a smaller id. Rows meet by key in one
+    shuffle; keys that a sample of the documents shows to be very common are
+    looked up in a small table instead.
     """
-    shared = rows.groupBy(*by).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    hits = rows.join(shared, by)
-    hits = hits.where("doc_id > low") if earlier else hits
-    return hits.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    rows, spans = windows(docs), [F.min("doc_id"), F.max("doc_id")]
+    drawn = windows(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)).groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    # More than one row in MOST_COMMON each, so there are no more than that many.
+    total = F.sum("n").over(Window.partitionBy())
+    with short_lived(drawn.where(F.col("n") >= COMMON), "common-keys") as common:
+        common = common.withColumn("total", total).where(F.col("n") * MOST_COMMON > F.col("total")).select(*by)
+        low, high = (s.over(Window.partitionBy(*by)) for s in spans)
+        if common.isEmpty():
+            hits = rows.withColumn("low", low).withColumn("high", high)
+        else:
+            bounds = rows.join(F.broadcast(common), by).groupBy(*by).agg(spans[0].alias("low"), spans[1].alias("high"))
+            rare = rows.join(F.broadcast(common), by, "left_anti").withColumn("low", low).withColumn("high", high)
+            hits = rare.unionByName(rows.join(F.broadcast(stage(bounds, "common-bounds")), by))
+        hits = hits.where("doc_id > low" if earlier else "low < high")
+        return stage(hits.groupBy("doc_id").agg(F.collect_set("key").alias("keys")), "repeats")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -115,18 +130,12 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     lengths = doubling_lengths(window)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(
         "doc_id is not null and text is not null")
-    hits = None
-    for level in range(len(lengths)):
-        if hits is not None:
-            rows = docs.join(hits, "doc_id").mapInArrow(_extend(lengths, level), "key long, check long, doc_id long")
-            with short_lived(rows, "windows") as windows:
-                hits = stage(_repeated(windows, ["key", "check"], level == len(lengths) - 1), "repeats")
-        elif len(lengths) > 1:
-            rows = docs.mapInArrow(_choose_anchors(*lengths[:2]), "key long, doc_id long")
-            hits = stage(_repeated(rows, ["key"], False), "repeats")
-        else:
-            rows = docs.mapInArrow(_choose_anchors(window, window), "key long, doc_id long")
-            hits = stage(_repeated(rows, ["key"], True), "repeats")
+    first = _choose_anchors(*(lengths * 2)[:2])
+    hits = _repeated(docs, lambda d: d.mapInArrow(first, "key long, doc_id long"), ["key"], len(lengths) == 1)
+    for level in range(1, len(lengths)):
+        def longer(d: DataFrame, level: int = level, hits: DataFrame = hits) -> DataFrame:
+            return d.join(hits, "doc_id").mapInArrow(_extend(lengths, level), "key long, check long, doc_id long")
+        hits = _repeated(docs, longer, ["key", "check"], level == len(lengths) - 1)
     return hits
 
 

@@ -15,10 +15,24 @@ from pyspark.sql import DataFrame
 from cohortlens.session import checkpoint_dir
 
 
+#: Has Spark drop a query's shuffle files as soon as its result is written.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df: DataFrame, path: str) -> None:
+    conf = df.sparkSession.conf
+    before = conf.get(DROP_SHUFFLES, "false")
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(DROP_SHUFFLES, before)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below ``spark.checkpoint.dir`` in a folder of its own and read it back."""
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    _write(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -27,7 +41,7 @@ def short_lived(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """A staged table for the steps inside the ``with`` block; its folder is removed after them."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    _write(df, path)
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:

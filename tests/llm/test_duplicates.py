@@ -105,8 +105,10 @@ def test_empty_tables(spark):
     assert embedding_links.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
-@pytest.mark.parametrize("window", [3, 5, 13, 27])
-def test_repeated_passages_match_all_windows(spark, window):
+@pytest.mark.parametrize("window,common", [(3, 1000), (5, 1000), (13, 1000), (27, 1000), (13, 3), (4, 3)])
+def test_repeated_passages_match_all_windows(spark, monkeypatch, window, common):
+    monkeypatch.setattr(passages, "COMMON", common)
+    monkeypatch.setattr(passages, "SAMPLE", 2 if common < 1000 else 64)
     rows = invented_documents(2) + [(None, "a b c " * 20), (10_000, "a b c " * 20), (10_001, "a b c " * 9)]
     first, expected = {}, {}
     for i, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
