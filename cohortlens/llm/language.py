@@ -49,12 +49,16 @@ class LanguageModel:
     log_prob: np.ndarray
 
 
-def ngram_buckets(data: np.ndarray) -> np.ndarray:
-    """Bucket of the trigram that ends at each byte; 0 where the byte is no letter."""
-    code = np.concatenate([np.zeros(2, dtype=np.uint32), _CODES[data]])
-    gram = (code[:-2] * np.uint32(155) + code[1:-1]) * np.uint32(155) + code[2:]
+def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bucket of the trigram that ends at each byte of its text; 0 where the byte is no letter."""
+    code = _CODES[data]
+    before, two_before = np.roll(code, 1), np.roll(code, 2)
+    first = offsets[:-1][offsets[:-1] < len(data)]
+    before[first] = two_before[first] = 0
+    two_before[np.minimum(first + 1, len(data) - 1)] = 0
+    gram = (two_before * np.uint32(155) + before) * np.uint32(155) + code
     bucket = (gram * np.uint32(2654435761)) >> np.uint32(16)
-    return np.where(code[2:] == 0, np.uint32(0), np.maximum(bucket, np.uint32(1)))
+    return np.where(code == 0, np.uint32(0), np.maximum(bucket, np.uint32(1)))
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +66,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for part in words.groups(batch):
             data, offsets = words.text_bytes(part.column("text"))
-            buckets = ngram_buckets(data)
+            buckets = ngram_buckets(data, offsets)
             langs = part.column("lang").to_pylist()
             for lang in set(langs):
                 mine = np.repeat([x == lang for x in langs], np.diff(offsets))
@@ -122,7 +126,7 @@ def infer_shares(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     live = np.array([has_letter(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], dtype=bool)
     if not live.any() or not model.names:
         return shares
-    by_word = np.add.reduceat(model.log_prob[ngram_buckets(data)], found.start, axis=0)
+    by_word = np.add.reduceat(model.log_prob[ngram_buckets(data, offsets)], found.start, axis=0)
     keep = np.repeat(live, found.counts)
     by_word = by_word[keep].astype(np.float64)
     first = np.concatenate([[0], np.cumsum(found.counts[live])])

@@ -128,7 +128,7 @@ class PieceCounter:
         # A word runs from the first of the blanks before it to the next blank; no piece reaches across.
         blank = data == 0x20
         start = np.union1d(np.flatnonzero(blank & ~np.concatenate([[False], blank[:-1]])), offsets[:-1][filled])
-        found = words.Words(data, start, np.append(start[1:], len(data)), np.searchsorted(start, offsets))
+        found = words.Words(data, start, np.append(start[1:], len(data)), np.searchsorted(start, offsets), offsets)
         keys, sample, place = np.unique(found.hashes(), return_index=True, return_inverse=True)
         keys = keys.tolist()
         if max(len(self.known) + len(keys), len(self.fitting)) > self.limit:

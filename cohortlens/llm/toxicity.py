@@ -46,8 +46,12 @@ class ToxicityModel:
 def _buckets(found: words.Words) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every word, and of the character sequence that ends at every byte."""
     lower = words.LOWER.astype(np.uint64)[found.data]
-    padded = np.concatenate([np.zeros(CHARACTERS - 1, np.uint64), lower])
-    chars = words.window_hashes(padded, CHARACTERS)
+    # Zeros in front of every text keep its sequences apart from those of the text before.
+    gap = CHARACTERS - 1
+    place = np.arange(len(lower)) + np.repeat(np.arange(len(found.first) - 1), np.diff(found.offsets)) * gap
+    padded = np.zeros(len(lower) + gap * len(found.first), np.uint64)
+    padded[place + gap] = lower
+    chars = words.window_hashes(padded, CHARACTERS)[place]
     return ((found.hashes(lower=True) >> np.uint64(44)).astype(np.int64), (chars >> np.uint64(44)).astype(np.int64))
 
 

@@ -27,12 +27,16 @@ _powers: dict[str, np.ndarray] = {}
 
 @dataclass
 class Words:
-    """Words of consecutive texts: byte spans, and ``first[i]:first[i + 1]`` are those of text i."""
+    """Words of consecutive texts: byte spans, and ``first[i]:first[i + 1]`` are those of text i.
+
+    ``offsets`` are the places where the texts start, and the end of the last one.
+    """
 
     data: np.ndarray
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
+    offsets: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -104,7 +108,7 @@ def scan(texts: pa.Array, between: np.ndarray = SPACE) -> Words:
     border[offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | border))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | border))
-    return Words(data, start, end, np.searchsorted(start, offsets))
+    return Words(data, start, end, np.searchsorted(start, offsets), offsets)
 
 
 def groups(batch: pa.RecordBatch, column: str = "text",
