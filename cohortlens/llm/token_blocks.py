@@ -12,11 +12,11 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,8 +30,10 @@ END_ID = 0
 BLOCK_IDS = 1 << 19
 BLOCK = ("part int, offset long, bits int, doc_ids array<long>, n_tokens array<long>, packed binary")
 
+#: New words go to the tokenizer in texts of about this many bytes, which it reads faster than long ones.
+RUN_BYTES = 1000
 #: Blanks beyond ASCII join with neighbouring ones in the tokenizer's split pattern.
-_OTHER_BLANKS = regex.compile(r"[\x1c-\x1f\x85\xa0  -     　]")
+_OTHER_BLANKS = [*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
 def id_bits(vocabulary: int) -> int:
@@ -61,86 +63,139 @@ class PieceCache:
 
     The tokenizer splits text before blanks, so the ids of a text are those of
     its words in a row. New words go through in one long text; the length of
-    every token in bytes tells where each word ends.
+    every token in bytes tells where each word ends. Known words are found by
+    their hash in a table with open addressing, all words of a batch at once.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 800_000):
         self.tokenizer, self.limit = tokenizer, limit
         tokenizer.encode_special_tokens = True
         self.length = np.zeros(tokenizer.get_vocab_size(), dtype=np.int64)
         for token, i in tokenizer.get_vocab().items():
             self.length[i] = len(token)  # one character of a token stands for one byte
+        self.bits = (2 * limit).bit_length()
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}
-        self.first, self.count = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
+        self.keys = np.zeros(1 << self.bits, np.uint64)
+        self.slots = np.full(1 << self.bits, -1, np.int32)
+        self.first, self.count, self.known = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64), 0
         self.ids, self.used = np.zeros(1 << 18, np.uint32), 0
 
-    def _learn(self, keys: list[int], pieces: list[bytes]) -> None:
-        # Pieces without a blank in front start a text; they are encoded one by one.
-        runs = [[], []]
-        for key, piece in zip(keys, pieces):
-            runs[int(words.SPACE[piece[0]])].append((key, piece))
-        for key, piece in runs[0]:
-            self._add([key], np.array([0]), self._encode(piece))
-        if runs[1]:
-            ids = self._encode(b"".join(p for _, p in runs[1]))
-            ends = np.cumsum([len(p) for _, p in runs[1]])
-            last = np.searchsorted(np.cumsum(self.length[ids]), ends) + 1
-            self._add([k for k, _ in runs[1]], np.concatenate([[0], last[:-1]]), ids)
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """Slot of every key, -1 for new ones."""
+        at = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+        slot = self.slots[at]
+        left = np.flatnonzero((self.keys[at] != keys) & (slot >= 0))
+        while len(left):
+            at[left] = (at[left] + 1) & (len(self.keys) - 1)
+            slot[left] = self.slots[at[left]]
+            left = left[(self.keys[at[left]] != keys[left]) & (slot[left] >= 0)]
+        return slot
+
+    def _store(self, keys: np.ndarray, slots: np.ndarray) -> None:
+        at = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+        while len(keys):
+            free = np.flatnonzero(self.slots[at] < 0)
+            self.slots[at[free]], self.keys[at[free]] = slots[free], keys[free]
+            # Of several keys that wanted one place, one got it.
+            left = (self.keys[at] != keys) | (self.slots[at] != slots)
+            keys, slots, at = keys[left], slots[left], (at[left] + 1) & (len(self.keys) - 1)
+
+    def _learn(self, keys: np.ndarray, pieces: words.Words, sample: np.ndarray) -> None:
+        start, end = pieces.start[sample], pieces.end[sample]
+        # Runs of blanks that end a text would join with the blanks of the next piece.
+        blank = words.SPACE[pieces.data[end - 1]]
+        for i in np.flatnonzero(blank):
+            self._add(keys[i:i + 1], np.array([0]), self._encode(pieces.text(sample[i])))
+        keys, start, end = keys[~blank], start[~blank], end[~blank]
+        if not len(keys):
+            return
+        # A piece without a blank in front starts a text; a line break before it leaves its ids as they are.
+        bare = ~words.SPACE[pieces.data[start]]
+        size = end - start + bare
+        ends = np.cumsum(size)
+        where = np.arange(ends[-1]) + np.repeat(start - bare - (ends - size), size)
+        run = pieces.data[np.maximum(where, 0)]
+        run[(ends - size)[bare]] = 10
+        cuts = [0, *ends[np.flatnonzero(np.diff(ends // RUN_BYTES))].tolist(), int(ends[-1])]
+        raw = run.tobytes()
+        encoded = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(cuts, cuts[1:])], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32)
+        last = np.searchsorted(np.cumsum(self.length[ids]), ends) + 1
+        first = np.concatenate([[0], last[:-1]])
+        self._add(keys, first + bare, ids, last - first - bare)
 
     def _encode(self, piece: bytes) -> np.ndarray:
         return np.array(self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids, np.uint32)
 
-    def _add(self, keys: list[int], first: np.ndarray, ids: np.ndarray) -> None:
-        n, m = len(self.known), len(keys)
+    def _add(self, keys: np.ndarray, first: np.ndarray, ids: np.ndarray, count: np.ndarray | None = None) -> None:
+        n, m = self.known, len(keys)
         while n + m > len(self.first):
             self.first, self.count = np.resize(self.first, 2 * len(self.first)), np.resize(self.count, 2 * len(self.count))
         while self.used + len(ids) > len(self.ids):
             self.ids = np.resize(self.ids, 2 * len(self.ids))
         self.first[n:n + m] = self.used + first
-        self.count[n:n + m] = np.diff(np.append(first, len(ids)))
+        self.count[n:n + m] = len(ids) if count is None else count
         self.ids[self.used:self.used + len(ids)] = ids
         self.used += len(ids)
-        self.known.update(zip(keys, range(n, n + m)))
+        self.known += m
+        self._store(keys, np.arange(n, n + m, dtype=np.int32))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each."""
-        data, offsets = words.text_bytes(texts)
         found = words.scan(texts)
+        data, offsets = found.data, found.offsets
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         # A piece runs from the end of the word before it; the blanks that end a text are one more.
-        cuts = np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], found.end, offsets[1:][np.diff(offsets) > 0]]))
-        pieces = words.Words(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets))
-        keys, sample, place = np.unique(pieces.hashes(), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        if len(self.known) + len(keys) > self.limit:
+        cut = np.zeros(len(data) + 1, dtype=bool)
+        cut[found.end] = cut[offsets] = True
+        cuts = np.flatnonzero(cut)
+        pieces = words.Words(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets), offsets)
+        keys = pieces.hashes()
+        if self.known + len(keys) > self.limit:
+            while 2 * len(keys) > 1 << self.bits:
+                self.bits += 1
             self.clear()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        if new:
-            self._learn([keys[i] for i in new], [pieces.text(sample[i]) for i in new])
-        slot = np.fromiter((self.known[k] for k in keys), np.int64, len(keys))[place]
+        slot = self._find(keys)
+        new = np.flatnonzero(slot < 0)
+        if len(new):
+            fresh, sample = np.unique(keys[new], return_index=True)
+            self._learn(fresh, pieces, new[sample])
+            slot[new] = self._find(keys[new])
         size, end = self.count[slot], np.cumsum(self.count[slot])
         where = np.arange(end[-1]) + np.repeat(self.first[slot] - (end - size), size)
         total = np.concatenate([[0], end])
         return self.ids[where], np.diff(total[pieces.first])
 
 
+def _three_bytes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The bytes from each place as one number; those behind a shorter character are left out."""
+    after = [data[np.minimum(at + i, len(data) - 1)].astype(np.int64) for i in range(3)]
+    one, two = after[0] < 0x80, after[0] < 0xE0
+    return np.where(one, after[0], np.where(two, after[0] << 8 | after[1], after[0] << 16 | after[1] << 8 | after[2]))
+
+
+_BLANK_CODES = np.array([int.from_bytes(chr(c).encode(), "big") for c in _OTHER_BLANKS])
+_BLANK_LEADS = np.zeros(256, dtype=bool)
+_BLANK_LEADS[[chr(c).encode()[0] for c in _OTHER_BLANKS]] = True
+
+
 def encode_texts(cache: PieceCache, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """As ``PieceCache.encode``; texts with blanks beyond ASCII go whole to the tokenizer."""
-    data, _ = words.text_bytes(texts)
-    odd = {}
-    if (data >= 0xC2).any() or ((data >= 0x1C) & (data <= 0x1F)).any():
-        odd = {i: t for i, t in enumerate(texts.to_pylist()) if t and _OTHER_BLANKS.search(t)}
-    if not odd:
+    data, offsets = words.text_bytes(texts)
+    at = np.flatnonzero(_BLANK_LEADS[data])
+    at = at[np.isin(_three_bytes(data, at), _BLANK_CODES)] if len(at) else at
+    odd = np.unique(np.searchsorted(offsets, at, side="right") - 1)
+    if not len(odd):
         return cache.encode(texts)
-    plain = pa.array([i not in odd for i in range(len(texts))])
-    ids, counts = cache.encode(pc.if_else(plain, texts, pa.scalar("", texts.type)))
+    plain = np.ones(len(texts), dtype=bool)
+    plain[odd] = False
+    ids, counts = cache.encode(pc.if_else(pa.array(plain), texts, pa.scalar("", texts.type)))
     runs = np.split(ids, np.cumsum(counts)[:-1])
-    for i, text in odd.items():
-        runs[i] = cache._encode(text.encode())
+    for i in odd:
+        runs[i] = cache._encode(texts[i].as_py().encode())
     return np.concatenate(runs), np.array([len(r) for r in runs], np.int64)
 
 
@@ -155,6 +210,8 @@ def write_blocks(docs: DataFrame, path: str, tokenizer: str) -> None:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, offset, held = None, 0, []
+        # A task has one core; the tokenizer would start threads for all of them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
         def block() -> pa.RecordBatch:
             ids = np.concatenate([h[0] for h in held])

@@ -261,3 +261,42 @@ def test_pipeline_stages_take_effect(spark, sf0001):
             assert contamination.contaminated_pairs(after, items).count() == 0
         docs = after
     assert corpus_pipeline.packed_tokens(spark, docs, sf0001).count() == docs.count()
+
+
+def test_texts_do_not_read_their_neighbours(spark):
+    learn = [(i, t, l) for i, (t, l) in enumerate([("der die und ist nicht mit", "de"), ("the and with this that is", "en")] * 3)]
+    languages = language.train(spark.createDataFrame(learn, DOCS + ", lang string"))
+    toxic = toxicity.fit(["you awful fool", "what a fine day", "awful awful words", "the sun is out"] * 5, np.array([1, 0, 1, 0] * 5), 0.5)
+    texts = ["der", "the", "awful", "x", "", None, " fool", "é", "and fine", "words\n"]
+    for infer in (lambda t: language.infer_shares(languages, t), lambda t: toxicity.score_texts(toxic, t)):
+        alone = [infer(pa.array([t], pa.string()))[0] for t in texts]
+        for shift in range(len(texts)):
+            order = [(i * 3 + shift) % len(texts) for i in range(len(texts))]
+            together = infer(pa.array([texts[i] for i in order], pa.string()))
+            for i, row in zip(order, together):
+                np.testing.assert_allclose(row, alone[i], rtol=1e-5)
+
+
+def test_stages_keep_columns_with_their_own_names(spark, sf0001):
+    names = ["score", "size", "target", "copies", "source_size", "lang_pred", "languages", "_copy", "_number", "kept", "a.b"]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select(
+        "*", *[(-F.col("doc_id") - i).alias(c) for i, c in enumerate(names)])
+    for name, apply in corpus_pipeline.STAGES[:-1]:
+        after = apply(spark, docs, sf0001)
+        assert after.columns == docs.columns, name
+        changed = [F.col(f"`{c}`") != -F.col("doc_id") - i for i, c in enumerate(names)]
+        assert after.count() > 0 and after.where(F.exists(F.array(*changed), lambda c: c)).count() == 0, name
+
+
+def test_word_cache_of_many_texts():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    plain.encode_special_tokens = True
+    rng = np.random.default_rng(4)
+    parts = ["a", "it's", " ", "  ", "\n", "\t", "The", "7", "12,5", "é", "漢字", "...", "\r\n", "!?", "word"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(3000)]
+    cache = token_blocks.PieceCache(tokenizer, limit=2000)
+    for i in range(0, len(texts), 250):
+        ids, counts = cache.encode(pa.array(texts[i:i + 250]))
+        for text, own in zip(texts[i:i + 250], np.split(ids, np.cumsum(counts)[:-1])):
+            assert own.tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
