@@ -10,7 +10,11 @@ inlined as literal arrays and maps.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +30,7 @@ COMPOUND_ALPHA = 15.0
 VOCAB_MIN_DF = 2
 VOCAB_MAX_TERMS = 500
 LSA_COMPONENTS = 60
+GRAM_PARTS = 16
 
 
 # --------------------------------------------------------------- documents
@@ -235,21 +240,33 @@ def lsa_components(spark: SparkSession, weights: DataFrame, n_terms: int, n_docs
                    k: int = LSA_COMPONENTS, key: str = KEY) -> tuple[np.ndarray, int]:
     """Leading right singular vectors of the (uncentred) document-term matrix.
 
-    The terms x terms Gramian is summed on the executors (``RowMatrix``
-    tree aggregation of one sparse row per document); only that matrix, at
-    most ``max_terms`` squared, reaches the driver, where it is decomposed.
-    Each component is signed so that its largest-magnitude loading is positive.
+    The terms x terms Gramian is summed on the executors, batch by batch with
+    numpy; at most ``GRAM_PARTS`` such matrices, each ``max_terms`` squared,
+    reach the driver, where their sum is decomposed. Each component is signed so
+    that its largest-magnitude loading is positive.
     """
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
     k = int(min(k, n_terms, n_docs))
     if k <= 0:
         return np.zeros((n_terms, 0)), 0
-    rows = (weights.groupBy(key)
-            .agg(F.array_sort(F.collect_list(F.struct("term_index", "weight"))).alias("e"))
-            .rdd.map(lambda r: Vectors.sparse(n_terms, [x[0] for x in r["e"]], [x[1] for x in r["e"]])))
-    gram = RowMatrix(rows, numCols=n_terms).computeGramianMatrix().toArray()
+
+    def gram_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram = np.zeros((n_terms, n_terms))
+        for batch in batches:
+            rows = np.zeros((batch.num_rows, n_terms))
+            sizes = pc.list_value_length(batch.column("at")).to_numpy()
+            rows[np.repeat(np.arange(batch.num_rows), sizes), batch.column("at").flatten()] = batch.column("weights").flatten()
+            gram += rows.T @ rows
+        yield pa.RecordBatch.from_arrays([pa.array([gram.tobytes()], pa.binary())], names=["gram"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.frombuffer(g.as_py()) for batch in batches for g in batch.column("gram")]
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array([sum(parts).tobytes()], pa.binary())], names=["gram"])
+
+    rows = weights.groupBy(key).agg(F.collect_list("term_index").alias("at"), F.collect_list("weight").alias("weights"))
+    grams = rows.select("at", "weights").mapInArrow(gram_of_rows, "gram binary").repartition(GRAM_PARTS).mapInArrow(
+        total, "gram binary").collect()
+    gram = sum(np.frombuffer(g.gram) for g in grams).reshape(n_terms, n_terms)
     vals, vecs = np.linalg.eigh(gram)
     order = np.argsort(-vals, kind="stable")[:k]
     comps = vecs[:, order]

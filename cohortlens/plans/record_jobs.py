@@ -318,6 +318,27 @@ def assign_folds(df: DataFrame, k: int = 10, seed: int = 42, key: str = "student
     return ranked.select(*df.columns, F.pmod(F.col("_off") + F.col("_lr"), F.lit(k)).cast("int").alias("fold"))
 
 
+#: Valid range of each numeric record column; None is no upper limit.
+BOUNDS = {"entrance_score": (0, 100), "sem1_score": (0, 100), "sem2_score": (0, 100),
+          "sem3_score": (0, 100), "assignment_mark": (0, 100), "cgpa": (0, 10),
+          "attendance_sem1": (0, 1), "attendance_sem2": (0, 1),
+          "age": (0, None), "backlogs": (0, None), "distance_km": (0, None)}
+
+
+def clean_students(students: DataFrame) -> DataFrame:
+    """Categories trimmed and in lower case; numbers that are NaN or out of range become NULL."""
+    def clean(c: str) -> F.Column:
+        if c in R.CATEGORY_COLUMNS:
+            return norm_category(F.col(c))
+        if c not in BOUNDS:
+            return F.col(c)
+        lo, hi = BOUNDS[c]
+        if isinstance(students.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            return in_range(F.col(c), lo, float("inf") if hi is None else hi)
+        return F.when(F.col(c) >= lo, F.col(c))
+    return students.select(*[clean(c).alias(c) for c in students.columns])
+
+
 def validate_students(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge both student tables into one clean table and quarantine invalid values.
 
@@ -330,12 +351,8 @@ def validate_students(spark: SparkSession, root: str, out: str | None = None) ->
     unl = read_table(spark, root, "unlabelled_students")
     tagged = (lab.withColumn("_table", F.lit("labelled_students"))
               .unionByName(unl.withColumn("_table", F.lit("unlabelled_students")), allowMissingColumns=True))
-    bounds = {"entrance_score": (0, 100), "sem1_score": (0, 100), "sem2_score": (0, 100),
-              "sem3_score": (0, 100), "assignment_mark": (0, 100), "cgpa": (0, 10),
-              "attendance_sem1": (0, 1), "attendance_sem2": (0, 1),
-              "age": (0, None), "backlogs": (0, None), "distance_km": (0, None)}
     problems = []
-    for c, (lo, hi) in bounds.items():
+    for c, (lo, hi) in BOUNDS.items():
         x = F.col(c)
         bad = (x < lo) if hi is None else (x < lo) | (x > hi)
         if isinstance(tagged.schema[c].dataType, (T.DoubleType, T.FloatType)):
@@ -347,20 +364,7 @@ def validate_students(spark: SparkSession, root: str, out: str | None = None) ->
     quarantine = (flagged.select("_table", "student_id", F.explode("_problems").alias("p"))
                   .select(F.col("_table").alias("table"), "student_id", "p.column", "p.original_value", "p.reason")
                   .distinct())
-    clean_cols = []
-    for c in lab.columns:
-        if c in R.CATEGORY_COLUMNS:
-            clean_cols.append(norm_category(F.col(c)).alias(c))
-        elif c in bounds:
-            lo, hi = bounds[c]
-            x = F.col(c)
-            if isinstance(tagged.schema[c].dataType, (T.DoubleType, T.FloatType)):
-                clean_cols.append(in_range(x, lo, hi if hi is not None else float("inf")).alias(c))
-            else:
-                clean_cols.append(F.when(x >= lo, x).alias(c))
-        else:
-            clean_cols.append(F.col(c))
-    cleaned = tagged.select(*clean_cols, "_table")
+    cleaned = clean_students(tagged)
     both = R.all_students(cleaned.where(F.col("_table") == "labelled_students").drop("_table"),
                           cleaned.where(F.col("_table") == "unlabelled_students").drop("_table", "dropout_risk"))
     ordered = both.select("student_id", "is_labelled", *[c for c in lab.columns if c not in ("student_id",)])

@@ -43,7 +43,7 @@ def stream_source(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     path = stream_source(spark, path)
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -59,14 +59,14 @@ def read_upserts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return newest.where(F.col("batch_id") == F.col("_newest")).drop("_newest", "batch_id")
 
 
-def _upsert_writer(path: str):
+def upsert_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}")))
     return write
 
 
-def _run(query_builder, checkpoint: str, wait: bool = True):
+def run_stream(query_builder, checkpoint: str, wait: bool = True):
     conf = query_builder._spark.conf
     before = conf.get(PROVIDER)
     conf.set(PROVIDER, ROCKSDB)
@@ -91,15 +91,15 @@ def attendance_summary_stream(spark: SparkSession, source: str, out: str, state:
                               max_files: int | None = None):
     """Start (and wait for) the per-student running summary over ``source``."""
     schema = spark.read.parquet(source).schema
-    s = _stream(spark, source, schema, max_files)
+    s = table_stream(spark, source, schema, max_files)
     rows = (s.where(F.col("student_id").isNotNull())
             .dropDuplicates(["log_id"])
             .withColumn("v", unit_fraction(F.col("attendance_pct"))))
     agg = rows.groupBy("student_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count("v").alias("att_count"), F.avg("v").alias("att_mean"),
         F.min("v").alias("att_min"), F.max("v").alias("att_max"), F.max("recorded_at").alias("last_recorded_at"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(_upsert_writer(out))
-    return _run(writer, state)
+    writer = agg.writeStream.outputMode("update").foreachBatch(upsert_writer(out))
+    return run_stream(writer, state)
 
 
 def stream_attendance_summary(spark: SparkSession, root: str, out: str | None = None,
@@ -131,7 +131,7 @@ def weekly_attendance_stream(spark: SparkSession, source: str, out: str, state:
     Each stream keeps its own state and upsert log, so no batch reads earlier ones.
     """
     schema = spark.read.parquet(source).schema
-    known = _stream(spark, source, schema, max_files).where(F.col("student_id").isNotNull()).withColumn(
+    known = table_stream(spark, source, schema, max_files).where(F.col("student_id").isNotNull()).withColumn(
         "subject", norm_category(F.col("subject")))
     v = unit_fraction(F.col("attendance_pct"))
     totals = known.dropDuplicates(["log_id"]).withColumn("v", v).groupBy(*WEEK).agg(
@@ -140,8 +140,8 @@ def weekly_attendance_stream(spark: SparkSession, source: str, out: str, state:
     students = known.select(*WEEK, "student_id").dropDuplicates().groupBy(*WEEK).agg(
         F.count(F.lit(1)).alias("students"))
     for name, table in (("totals", totals), ("students", students)):
-        writer = table.writeStream.outputMode("update").foreachBatch(_upsert_writer(os.path.join(out, name)))
-        _run(writer, os.path.join(state, name))
+        writer = table.writeStream.outputMode("update").foreachBatch(upsert_writer(os.path.join(out, name)))
+        run_stream(writer, os.path.join(state, name))
 
 
 def read_weekly_attendance(spark: SparkSession, path: str) -> DataFrame:
@@ -184,7 +184,7 @@ def notes_keywords_stream(spark: SparkSession, source: str, terms: dict[str, lis
     if len(all_terms) > X.MAX_LEXICON:
         raise ValueError(f"more than {X.MAX_LEXICON} lexicon terms")
     schema = spark.read.parquet(source).schema
-    s = _stream(spark, source, schema, max_files)
+    s = table_stream(spark, source, schema, max_files)
     notes = (s.dropDuplicates(["note_id"])
              .withColumn("_low", F.lower(F.col("note_text"))))
     flags = [F.max(F.coalesce((F.instr(F.col("_low"), t) > 0).cast("int"), F.lit(0))).alias(f"_{i}")
@@ -206,7 +206,7 @@ def notes_keywords_stream(spark: SparkSession, source: str, terms: dict[str, lis
          .write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}")))
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write)
-    return _run(writer, state)
+    return run_stream(writer, state)
 
 
 def stream_notes_keywords(spark: SparkSession, root: str, out: str | None = None,
