@@ -1,10 +1,9 @@
 """Fitted preprocessing: median imputation, robust scaling and feature assembly.
 
-Statistics are fitted on training rows only, in one aggregate pass over all
-columns, and applied to any table as literal column arithmetic. The exact
-fits use ``percentile``, whose buffer holds one entry per distinct value of a
-column; the ``approx`` variants use mergeable quantile sketches of bounded
-size for very large training tables.
+Statistics are fitted on training rows only, all
+columns at once, and applied to any table as literal column arithmetic. The exact
+fits order the values of a column over many tasks; the ``approx`` variants use
+mergeable quantile sketches and need a single pass.
 """
 
 from __future__ import annotations
@@ -12,21 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.distributions import exact_quantiles
+
 APPROX_ACCURACY = 10000
 
 
-def _quantile(col: str, probs: list[float], approx: bool):
-    c = F.col(col).cast("double")
-    if approx:
-        return F.percentile_approx(c, probs, APPROX_ACCURACY)
-    return F.percentile(c, probs)
+def _quantiles(train: DataFrame, cols, probs: list[float], approx: bool) -> dict[str, list[float] | None]:
+    if not approx:
+        return exact_quantiles(train, cols, probs)
+    row = train.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, APPROX_ACCURACY).alias(c) for c in cols]).first()
+    return {c: [float(q) for q in row[c]] if row[c] and row[c][0] is not None else None for c in cols}
 
 
 def fit_medians(train: DataFrame, cols, approx: bool = False) -> dict[str, float | None]:
-    """Median of each column's non-null training values (None when there are none)."""
-    row = train.agg(*[_quantile(c, [0.5], approx).alias(c) for c in cols]).first()
-    return {c: (None if row[c] is None or len(row[c]) == 0 or row[c][0] is None else float(row[c][0]))
-            for c in cols}
+    """Median of each column's training values that are not null or NaN (None when there are none)."""
+    return {c: q and q[0] for c, q in _quantiles(train, cols, [0.5], approx).items()}
 
 
 def impute(df: DataFrame, fills: dict[str, float | None], default: float = 0.0) -> DataFrame:
@@ -38,16 +37,7 @@ def impute(df: DataFrame, fills: dict[str, float | None], default: float = 0.0)
 
 def fit_robust(train: DataFrame, cols, approx: bool = False) -> dict[str, tuple[float, float] | None]:
     """Per column: (median, interquartile range, 1 when that is 0), or None without values."""
-    row = train.agg(*[_quantile(c, [0.25, 0.5, 0.75], approx).alias(c) for c in cols]).first()
-    out = {}
-    for c in cols:
-        q = row[c]
-        if q is None or len(q) == 0 or q[1] is None:
-            out[c] = None
-            continue
-        scale = float(q[2]) - float(q[0])
-        out[c] = (float(q[1]), 1.0 if scale == 0 else scale)
-    return out
+    return {c: q and (q[1], (q[2] - q[0]) or 1.0) for c, q in _quantiles(train, cols, [0.25, 0.5, 0.75], approx).items()}
 
 
 def robust_scale(df: DataFrame, stats: dict[str, tuple[float, float] | None]) -> DataFrame:

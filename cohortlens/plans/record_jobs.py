@@ -298,9 +298,9 @@ def stratified_folds(spark: SparkSession, root: str, k: int = 10, seed: int = 42
     return assign_folds(lab, k=k, seed=seed)
 
 
-def assign_folds(df: DataFrame, k: int = 10, seed: int = 42, key: str = "student_id",
-                 label: str = "dropout_risk", buckets: int = 1024) -> DataFrame:
-    """Stratified fold per row: the row's rank within its class, modulo ``k``.
+def class_ranks(df: DataFrame, seed: int = 42, key: str = "student_id", label: str = "dropout_risk",
+                buckets: int = 1024) -> DataFrame:
+    """Add ``rank``, each row's place within its class, from 0, in an order drawn by ``seed``.
 
     Ranks follow a seeded hash of the key, so they depend only on seed, key
     and label. To avoid one task per class, rows are ranked inside
@@ -315,7 +315,13 @@ def assign_folds(df: DataFrame, k: int = 10, seed: int = 42, key: str = "student
     sizes = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
         Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     ranked = local.join(sizes.select(label, "_b", "_off"), [label, "_b"], "inner")
-    return ranked.select(*df.columns, F.pmod(F.col("_off") + F.col("_lr"), F.lit(k)).cast("int").alias("fold"))
+    return ranked.select(*df.columns, (F.col("_off") + F.col("_lr")).alias("rank"))
+
+
+def assign_folds(df: DataFrame, k: int = 10, seed: int = 42, key: str = "student_id",
+                 label: str = "dropout_risk") -> DataFrame:
+    """Stratified fold per row: the row's rank within its class, modulo ``k``."""
+    return class_ranks(df, seed, key, label).select(*df.columns, F.pmod("rank", F.lit(k)).cast("int").alias("fold"))
 
 
 #: Valid range of each numeric record column; None is no upper limit.
