@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ ROW = "query boolean, vec_id long, embedding array<double>"
 
 def scaled(vectors: pa.Array, dim: int) -> np.ndarray:
     """Vectors as rows of ``floor(256 * x)``; shorter ones end in zeros."""
-    flat, sizes = vectors.flatten().to_numpy(zero_copy_only=False), pa.compute.list_value_length(vectors).to_numpy()
+    flat, sizes = vectors.flatten().to_numpy(zero_copy_only=False), pc.list_value_length(vectors).to_numpy()
     if (sizes == dim).all():
         return np.floor(SCALE * flat.reshape(-1, dim).astype(np.float64))
     out = np.zeros((len(vectors), dim))
