@@ -319,9 +319,9 @@ def class_ranks(df: DataFrame, seed: int = 42, key: str = "student_id", label: s
 
 
 def assign_folds(df: DataFrame, k: int = 10, seed: int = 42, key: str = "student_id",
-                 label: str = "dropout_risk") -> DataFrame:
+                 label: str = "dropout_risk", buckets: int = 1024) -> DataFrame:
     """Stratified fold per row: the row's rank within its class, modulo ``k``."""
-    return class_ranks(df, seed, key, label).select(*df.columns, F.pmod("rank", F.lit(k)).cast("int").alias("fold"))
+    return class_ranks(df, seed, key, label, buckets).select(*df.columns, F.pmod("rank", F.lit(k)).cast("int").alias("fold"))
 
 
 #: Valid range of each numeric record column; None is no upper limit.
