@@ -106,9 +106,14 @@ def _map(d: dict[str, float]) -> Column:
 
 # ----------------------------------------------------------- per-document
 
+def found_terms(doc_lower: Column, terms: list[str]) -> Column:
+    """Those of ``terms`` that occur in the text as substrings."""
+    return F.filter(_str_array(terms), lambda t: F.instr(doc_lower, t) > 0)
+
+
 def count_hits(doc_lower: Column, terms: list[str]) -> Column:
     """How many of ``terms`` occur in the text as substrings, each counted once."""
-    return F.size(F.filter(_str_array(terms), lambda t: F.instr(doc_lower, t) > 0)).cast("int")
+    return F.size(found_terms(doc_lower, terms)).cast("int")
 
 
 def keyword_hits(docs: DataFrame, terms: dict[str, list[str]], key: str = KEY,
@@ -201,12 +206,16 @@ def grams(toks: Column, n: int) -> Column:
     return F.when(size >= n, gram).otherwise(F.array().cast("array<string>"))
 
 
+def all_grams(col: Column, stop_words: list[str], n_max: int = 3) -> Column:
+    """The 1- to ``n_max``-grams of the filtered tokens, with repeats."""
+    one = F.array(term_tokens(col, stop_words))
+    return F.flatten(F.transform(one, lambda t: F.concat(*[grams(t, n) for n in range(1, n_max + 1)])))
+
+
 def ngram_terms(docs: DataFrame, stop_words: list[str], key: str = KEY, col: str = "notes",
                 n_max: int = 3) -> DataFrame:
     """``(key, term, tf)`` for the 1- to ``n_max``-grams of the filtered tokens."""
-    toks = term_tokens(F.col(col), stop_words)
-    allg = F.concat(*[grams(F.col("_t"), n) for n in range(1, n_max + 1)])
-    return (docs.select(key, toks.alias("_t")).select(key, F.explode(allg).alias("term"))
+    return (docs.select(key, F.explode(all_grams(F.col(col), stop_words, n_max)).alias("term"))
             .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 

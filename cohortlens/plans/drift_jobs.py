@@ -42,15 +42,17 @@ def compare_students(first: DataFrame, second: DataFrame) -> DataFrame:
             .select(F.col("column").alias("column_name"), "missing_labelled", "missing_unlabelled", "distance"))
 
 
-def training_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Missing shares and the distance of the distributions, per record, attendance and notes column."""
+def compared_columns(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Each student of ``table`` once, with its record columns and the main figures of attendance and notes."""
     blocks = attach_features(spark, root).select(KEY, *[F.round(c, 9).alias(c) if c == "att_mean" else F.col(c) for c in BLOCKS])
+    rows = read_table(spark, root, table).dropDuplicates([KEY])
+    label = [R.LABEL] if R.LABEL in rows.columns else []
+    return rows.select(KEY, *label, *[norm_category(F.col(c)).alias(c) for c in R.CATEGORY_COLUMNS], *R.NUMERIC_COLUMNS).join(blocks, KEY, "left")
+
 
-    def students(table: str) -> DataFrame:
-        rows = read_table(spark, root, table).dropDuplicates([KEY]).select(
-            KEY, *[norm_category(F.col(c)).alias(c) for c in R.CATEGORY_COLUMNS], *R.NUMERIC_COLUMNS)
-        return rows.join(blocks, KEY, "left")
-    return compare_students(students("labelled_students"), students("unlabelled_students"))
+def training_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Missing shares and the distance of the distributions, per record, attendance and notes column."""
+    return compare_students(*[compared_columns(spark, root, t) for t in ("labelled_students", "unlabelled_students")])
 
 
 def _sql() -> str:

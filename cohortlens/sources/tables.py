@@ -100,3 +100,9 @@ def write_predictions(predictions: DataFrame, path: str,
     """Write ``key,label`` as CSV with a header, replacing the previous output whole."""
     (predictions.select(key, label)
      .write.mode("overwrite").option("header", True).csv(path))
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so that later steps don't compute it again."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -34,6 +35,8 @@ def _norm(v):
             return None
     except (TypeError, ValueError):
         pass
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
         return v.tz_convert(None)
     if hasattr(v, "item"):

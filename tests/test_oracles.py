@@ -2,7 +2,8 @@
 
 import pytest
 
-from cohortlens.plans import attendance_jobs, decision_jobs, drift_jobs, feature_jobs, notes_jobs, record_jobs
+from cohortlens.plans import (attendance_jobs, decision_jobs, drift_jobs, feature_jobs, history_jobs, notes_jobs, outreach_jobs,
+                              record_jobs)
 from conftest import sf_dir
 from oracle import assert_same, duck
 
@@ -30,7 +31,10 @@ CASES = [
 ] + [
     (feature_jobs, n, k) for n, k in [
         ("attach_features", None), ("cross_features", None), ("validate_attendance", ["log_id"])]
-] + [(drift_jobs, "training_drift", ["column_name"])] + [
+] + [
+    (drift_jobs, "training_drift", ["column_name"]), (history_jobs, "student_history", ["student_id", "month"]),
+    (outreach_jobs, "outreach_gains", ["capacity_percent"]), (outreach_jobs, "keyword_candidates", ["term"])
+] + [
     (decision_jobs, n, k) for n, k in [
         ("confident_rows", None), ("append_pseudo_labels", None), ("fold_average", ["student_id", "model"]),
         ("cv_score", ["model"]), ("macro_f1", ["model"]), ("blend_mean", None), ("blend_weighted", None),
