@@ -21,6 +21,8 @@ ATTENDANCE_COLUMNS = ("attendance_sem1", "attendance_sem2")
 NUMERIC_COLUMNS = ("age", "entrance_score", "sem1_score", "sem2_score", "sem3_score", "cgpa",
                    "assignment_mark", "attendance_sem1", "attendance_sem2", "backlogs", "distance_km")
 # Lower-cased name fragments that mark a numeric column as a grade, then as attendance.
+#: Dictionaries up to this many values are part of the expression instead of a join.
+INLINE_CODES = 2_000
 GRADE_WORDS = ("grade", "gpa", "score", "mark", "cgpa", "sgpa", "result")
 ATTENDANCE_WORDS = ("attend",)
 
@@ -199,22 +201,24 @@ def category_dictionary(labelled: DataFrame, cols=CATEGORY_COLUMNS, missing: str
 
 
 def apply_category_codes(df: DataFrame, dictionary: DataFrame, cols=CATEGORY_COLUMNS,
-                         missing: str = "Unknown", key: str = KEY) -> DataFrame:
-    """Replace each category by its fitted code; unseen values get the category count.
+                         missing: str = "Unknown", most: int = INLINE_CODES) -> DataFrame:
+    """Add each category's fitted code; unseen values get the category count.
 
-    The per-column category counts are one tiny aggregate (one number per
-    column) read on the driver; the codes themselves are joined, not collected.
+    A dictionary of up to ``most`` values is looked up in place, where the rows
+    lie; a larger one is joined column by column.
     """
-    counts = {r["column"]: r["n"] for r in
-              dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {r["column"]: r["n"] for r in dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    small = sum(sizes.values()) <= most
+    codes = {(r["column"], r["value"]): r["code"] for r in dictionary.collect()} if small else {}
     out = df
     for c in cols:
-        d = dictionary.where(F.col("column") == c).select(F.col("value").alias(f"_{c}_v"),
-                                                          F.col("code").alias(f"{c}_code"))
-        out = (out.withColumn(f"_{c}_v", F.coalesce(F.col(c), F.lit(missing)))
-               .join(d, f"_{c}_v", "left")
-               .withColumn(f"{c}_code", F.coalesce(F.col(f"{c}_code"), F.lit(int(counts.get(c, 0)))))
-               .drop(f"_{c}_v"))
+        value, unseen = F.coalesce(F.col(c), F.lit(missing)), F.lit(int(sizes.get(c, 0)))
+        if small:
+            known = [F.lit(x) for (column, v), code in sorted(codes.items()) if column == c for x in (v, code)]
+            out = out.withColumn(f"{c}_code", F.coalesce(F.try_element_at(F.create_map(*known), value), unseen) if known else unseen)
+        else:
+            own = dictionary.where(F.col("column") == c).select(F.col("value").alias("_value"), F.col("code").alias(f"{c}_code"))
+            out = out.withColumn("_value", value).join(own, "_value", "left").drop("_value").fillna({f"{c}_code": int(sizes.get(c, 0))})
     return out
 
 

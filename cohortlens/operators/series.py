@@ -269,6 +269,15 @@ def semester_decline(rows: DataFrame, key: str = KEY, severe: float = 0.15) -> D
                       "num_semesters")
 
 
+def mean_and_decline(rows: DataFrame, key: str = KEY) -> DataFrame:
+    """``att_mean`` and ``is_declining`` per student, both from one sum per semester."""
+    sem = rows.groupBy(key, "semester").agg(F.sum("v").alias("total"), F.count("v").alias("n"))
+    mean = F.try_divide("total", "n")
+    per = sem.groupBy(key).agg(F.try_divide(F.sum("total"), F.sum("n")).alias("att_mean"),
+                               (F.min_by(mean, "semester") - F.max_by(mean, "semester")).alias("fall"))
+    return per.select(key, "att_mean", F.coalesce((round9(F.col("fall")) > 0).cast("int"), F.lit(0)).alias("is_declining"))
+
+
 def semester_volatility(rows: DataFrame, key: str = KEY) -> DataFrame:
     sem = rows.groupBy(key, "semester").agg(F.stddev_samp("v").alias("sd"))
     return sem.groupBy(key).agg(F.avg("sd").alias("vol_mean"), F.max("sd").alias("vol_max"),

@@ -47,10 +47,13 @@ def documents(notes: DataFrame, key: str = KEY, text: str = "note_text",
     ``collect_set`` of ``(order, text)`` also drops redelivered copies, so
     this needs one shuffle on the key and no separate de-duplication.
     """
-    grouped = notes.groupBy(key).agg(
-        F.array_sort(F.collect_set(F.struct(F.col(order).alias("o"),
-                                            F.coalesce(F.col(text), F.lit("")).alias("t")))).alias("_n"))
-    return grouped.select(key, F.array_join(F.transform("_n", lambda x: x["t"]), " ").alias("notes"))
+    return _note_texts(notes, key, text, order).select(key, F.array_join("_n", " ").alias("notes"))
+
+
+def _note_texts(notes: DataFrame, key: str = KEY, text: str = "note_text", order: str = "note_id") -> DataFrame:
+    """Each student's texts in ``order`` as the array ``_n``."""
+    each = F.collect_set(F.struct(F.col(order).alias("o"), F.coalesce(F.col(text), F.lit("")).alias("t")))
+    return notes.groupBy(key).agg(F.array_sort(each).alias("_n")).select(key, F.transform("_n", lambda x: x["t"]).alias("_n"))
 
 
 def note_stats(notes: DataFrame, key: str = KEY, text: str = "note_text") -> DataFrame:
@@ -119,11 +122,14 @@ def count_hits(doc_lower: Column, terms: list[str]) -> Column:
 def keyword_hits(docs: DataFrame, terms: dict[str, list[str]], key: str = KEY,
                  col: str = "notes") -> DataFrame:
     low = F.lower(F.col(col))
-    risk = count_hits(low, terms.get("risk", []))
-    pos = count_hits(low, terms.get("positive", []))
-    return docs.select(key, risk.alias("risk_hits"), pos.alias("positive_hits"),
-                       (risk / (pos + EPS)).alias("risk_pos_ratio"),
-                       (pos - risk).cast("int").alias("net_sentiment"))
+    hits = docs.select(key, *[count_hits(low, terms.get(p, [])).alias(f"{p}_hits") for p in ("risk", "positive")])
+    return hits.select(key, *hit_columns())
+
+
+def hit_columns() -> list[Column]:
+    """The hits and what they say together, from ``risk_hits`` and ``positive_hits``."""
+    risk, pos = F.col("risk_hits"), F.col("positive_hits")
+    return [risk, pos, (risk / (pos + EPS)).alias("risk_pos_ratio"), (pos - risk).cast("int").alias("net_sentiment")]
 
 
 def words(col: Column) -> Column:
@@ -131,28 +137,35 @@ def words(col: Column) -> Column:
 
 
 def text_lengths(docs: DataFrame, key: str = KEY, col: str = "notes") -> DataFrame:
-    w = words(F.col(col))
+    return docs.select(key, *length_columns(F.col(col), words(F.col(col))))
+
+
+def length_columns(text: Column, w: Column) -> list[Column]:
     n = F.size(w)
     chars = F.aggregate(w, F.lit(0), lambda a, x: a + F.length(x))
-    pieces = F.split(F.col(col), SENTENCE_BREAK, -1)
+    pieces = F.split(text, SENTENCE_BREAK, -1)
     sent = F.size(F.filter(pieces, lambda p: p.rlike(NON_BLANK)))
-    return docs.select(key, n.cast("int").alias("word_count"), F.length(col).cast("int").alias("char_count"),
-                       sent.cast("int").alias("sent_count"),
-                       F.when(n > 0, chars / n).otherwise(F.lit(0.0)).alias("avg_word_len"))
+    return [n.cast("int").alias("word_count"), F.length(text).cast("int").alias("char_count"), sent.cast("int").alias("sent_count"),
+            F.when(n > 0, chars / n).otherwise(F.lit(0.0)).alias("avg_word_len")]
 
 
 def lexical_diversity(docs: DataFrame, key: str = KEY, col: str = "notes") -> DataFrame:
-    w = words(F.col(col))
+    return docs.select(key, *diversity_columns(words(F.col(col))))
+
+
+def diversity_columns(w: Column) -> list[Column]:
     uniq = F.size(F.array_distinct(w))
-    return docs.select(key, uniq.cast("int").alias("unique_words"),
-                       (uniq / (F.size(w) + EPS)).alias("lexical_diversity"))
+    return [uniq.cast("int").alias("unique_words"), (uniq / (F.size(w) + EPS)).alias("lexical_diversity")]
 
 
 def text_emphasis(docs: DataFrame, key: str = KEY, col: str = "notes") -> DataFrame:
-    c = F.col(col)
-    return docs.select(key, F.regexp_count(c, F.lit("!")).cast("int").alias("exclamations"),
-                       F.regexp_count(c, F.lit(r"\?")).cast("int").alias("questions"),
-                       (F.regexp_count(c, F.lit(r"\p{IsUppercase}")) / (F.length(c) + EPS)).alias("uppercase_ratio"))
+    return docs.select(key, *emphasis_columns(F.col(col)))
+
+
+def emphasis_columns(c: Column) -> list[Column]:
+    return [F.regexp_count(c, F.lit("!")).cast("int").alias("exclamations"),
+            F.regexp_count(c, F.lit(r"\?")).cast("int").alias("questions"),
+            (F.regexp_count(c, F.lit(r"\p{IsUppercase}")) / (F.length(c) + EPS)).alias("uppercase_ratio")]
 
 
 def sentiment(docs: DataFrame, valence: dict[str, dict[str, float]], key: str = KEY,
@@ -163,7 +176,16 @@ def sentiment(docs: DataFrame, valence: dict[str, dict[str, float]], key: str =
     document, so each document is scored where it lies, with no explode and
     no shuffle.
     """
-    toks = F.regexp_extract_all(F.lower(F.col(col)), F.lit(SENTIMENT_TOKEN), 0)
+    scored = docs.select(key, sentiment_tokens(F.col(col)).alias("_t")).select(key, token_scores(valence, window).alias("_s"))
+    return scored.select(key, *sentiment_columns())
+
+
+def sentiment_tokens(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(SENTIMENT_TOKEN), 0)
+
+
+def token_scores(valence: dict[str, dict[str, float]], window: int = 3) -> Column:
+    """Score of each token of the array ``_t``."""
     words_m, neg_m, boost_m = _map(valence.get("word", {})), _map(valence.get("negation", {})), \
         _map(valence.get("booster", {}))
 
@@ -175,8 +197,11 @@ def sentiment(docs: DataFrame, valence: dict[str, dict[str, float]], key: str =
         boosted = val + F.when(val > 0, boost).when(val < 0, -boost).otherwise(F.lit(0.0))
         return F.when(val.isNull(), F.lit(0.0)).otherwise(boosted * neg)
 
-    with_tok = docs.select(key, toks.alias("_t"))
-    scored = with_tok.select(key, F.transform("_t", lambda t, i: score(t, i)).alias("_s"))
+    return F.transform("_t", lambda t, i: score(t, i))
+
+
+def sentiment_columns() -> list[Column]:
+    """Sentiment of a text from its tokens' scores ``_s``."""
     s = F.aggregate("_s", F.lit(0.0), lambda a, x: a + x)
     p = F.aggregate("_s", F.lit(0.0), lambda a, x: a + F.when(x > 0, x + 1).otherwise(F.lit(0.0)))
     q = F.aggregate("_s", F.lit(0.0), lambda a, x: a + F.when(x < 0, 1 - x).otherwise(F.lit(0.0)))
@@ -185,8 +210,23 @@ def sentiment(docs: DataFrame, valence: dict[str, dict[str, float]], key: str =
     pos = F.when(tot > 0, p / tot).otherwise(F.lit(0.0))
     neg = F.when(tot > 0, q / tot).otherwise(F.lit(0.0))
     neu = F.when(tot > 0, z / tot).otherwise(F.lit(0.0))
-    return scored.select(key, (s / F.sqrt(s * s + COMPOUND_ALPHA)).alias("compound"), pos.alias("pos"),
-                         neg.alias("neg"), neu.alias("neu"), (neg / (pos + EPS)).alias("neg_pos_ratio"))
+    return [(s / F.sqrt(s * s + COMPOUND_ALPHA)).alias("compound"), pos.alias("pos"), neg.alias("neg"), neu.alias("neu"),
+            (neg / (pos + EPS)).alias("neg_pos_ratio")]
+
+
+def described_notes(notes: DataFrame, terms: dict[str, list[str]], valence: dict[str, dict[str, float]], key: str = KEY) -> DataFrame:
+    """Sentiment, lexicon hits, lengths, diversity, emphasis and note sizes per student, in one pass over the notes."""
+    lengths = F.transform("_n", F.length)
+    own = [F.size("_n").cast("long").alias("note_count"),
+           (F.aggregate(lengths, F.lit(0).cast("long"), lambda a, x: a + x) / F.size("_n")).alias("mean_note_len"),
+           F.array_max(lengths).cast("long").alias("max_note_len")]
+    docs = _note_texts(notes, key).select(key, F.array_join("_n", " ").alias("notes"), *own)
+    text, sizes = F.col("notes"), ("note_count", "mean_note_len", "max_note_len")
+    split = docs.select(key, "notes", *sizes, sentiment_tokens(text).alias("_t"), words(text).alias("_w"), F.lower(text).alias("_l"))
+    counted = split.select(key, "notes", *sizes, "_w", token_scores(valence).alias("_s"),
+                           *[count_hits(F.col("_l"), terms.get(p, [])).alias(f"{p}_hits") for p in ("risk", "positive")])
+    return counted.select(key, *sentiment_columns(), *hit_columns(), *length_columns(text, F.col("_w")),
+                          *diversity_columns(F.col("_w")), *emphasis_columns(text), *sizes)
 
 
 # ------------------------------------------------------------------- terms

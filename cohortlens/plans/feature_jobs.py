@@ -76,16 +76,10 @@ def cross_features(spark: SparkSession, root: str) -> DataFrame:
     st = _students(spark, root)
     g = st.select("student_id", R.row_mean(R.present(R.GRADE_COLUMNS)).alias("g"),
                   R.row_trend(R.present(R.GRADE_COLUMNS)).alias("grade_trend"))
-    docs = _docs(spark, root)
-    sent = X.sentiment(docs, X.valence_table(read_table(spark, root, "valence_lexicon"))).select(
-        "student_id", "compound")
-    hits = X.keyword_hits(docs, X.keyword_terms(read_table(spark, root, "keyword_lexicon"))).select(
-        "student_id", "risk_hits")
-    rows = _rows(spark, root)
-    att = S.attendance_summary(rows).select("student_id", "att_mean")
-    dec = S.semester_decline(rows).select("student_id", "is_declining")
-    j = (g.join(sent, "student_id", "left").join(hits, "student_id", "left")
-         .join(att, "student_id", "left").join(dec, "student_id", "left"))
+    terms = X.keyword_terms(read_table(spark, root, "keyword_lexicon"))
+    valence = X.valence_table(read_table(spark, root, "valence_lexicon"))
+    notes = X.described_notes(read_table(spark, root, "counsellor_notes"), terms, valence).select("student_id", "compound", "risk_hits")
+    j = g.join(notes, "student_id", "left").join(S.mean_and_decline(_rows(spark, root)), "student_id", "left")
     combined = F.when((F.col("is_declining") == 1) & (round9(F.col("grade_trend")) < 0), 1).otherwise(0)
     return j.select("student_id", (F.col("g") * F.col("compound")).alias("grade_x_sentiment"),
                     (F.col("att_mean") * F.col("risk_hits")).alias("att_x_risk"),

@@ -196,8 +196,10 @@ FROM kept""")
 def _weights(spark: SparkSession, root: str):
     docs = _docs(spark, root)
     terms = X.ngram_terms(docs, _stops(spark, root))
-    vocab = X.term_vocabulary(terms)
-    n_docs = docs.count()
+    # At most VOCAB_MAX_TERMS rows: kept, so that the terms aren't counted again for every use.
+    chosen = X.term_vocabulary(terms)
+    vocab = spark.createDataFrame(chosen.collect(), chosen.schema)
+    n_docs = _notes(spark, root).select("student_id").distinct().count()
     return docs, vocab, X.tfidf(terms, vocab, F.lit(n_docs)), n_docs
 
 
@@ -235,17 +237,9 @@ def notes_lsa(spark: SparkSession, root: str) -> DataFrame:
 
 def notes_features(spark: SparkSession, root: str) -> DataFrame:
     """The whole notes block: sentiment, lexicon hits, text statistics and LSA columns."""
-    docs = _docs(spark, root)
     terms = X.keyword_terms(read_table(spark, root, "keyword_lexicon"))
     val = X.valence_table(read_table(spark, root, "valence_lexicon"))
-    out = (X.sentiment(docs, val)
-           .join(X.keyword_hits(docs, terms), "student_id")
-           .join(X.text_lengths(docs), "student_id")
-           .join(X.lexical_diversity(docs), "student_id")
-           .join(X.text_emphasis(docs), "student_id")
-           .join(X.note_stats(_notes(spark, root)), "student_id")
-           .join(latent_features(spark, root), "student_id", "left"))
-    return out
+    return X.described_notes(_notes(spark, root), terms, val).join(latent_features(spark, root), "student_id", "left")
 
 
 def validate_notes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
