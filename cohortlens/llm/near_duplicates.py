@@ -198,6 +198,26 @@ def _compare_block(x: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(np.array(links, dtype=np.int64).reshape(-1, 2), columns=["a", "b"])
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Deal members of large buckets (``key, id, component``) to pairs of blocks ``i, j`` that hold all links still open.
+
+    Members of a bucket's largest component need no comparison with each other.
+    Only the rest visits every block, so a large group of copies with few outsiders
+    is copied about once, not once per block.
+    """
+    sizes = rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
+        F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = sizes.select("key", F.col("main.component").alias("main"), blocks(F.col("all") - F.col("main.n")).alias("outer"),
+                         blocks(F.col("main.n")).alias("inner"))
+    inside, place = F.col("component") == F.col("main"), F.xxhash64("id")
+    return (rows.join(sizes, "key")
+            .withColumn("own", F.when(inside, F.col("outer") + F.pmod(place, "inner")).otherwise(F.pmod(place, "outer")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)))
+            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+            .drop("main", "outer", "inner", "other"))
+
+
 def _split_links(members: DataFrame, component: DataFrame, sketches: DataFrame, sets: DataFrame,
                  percent: int) -> DataFrame:
     """Further links inside buckets whose members still lie in different components."""
@@ -212,11 +232,7 @@ def _split_links(members: DataFrame, component: DataFrame, sketches: DataFrame,
         "x.id < y.id and x.component != y.component").select(
         F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    large = (rows.where(F.col("n") > JOIN_BUCKET)
-             .withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+    large = (_in_blocks(rows.where(F.col("n") > JOIN_BUCKET))
              .join(sketches.select(F.col("doc_id").alias("id"), "sketch", "n_shingles"), "id")
              .join(sets.withColumnRenamed("doc_id", "id"), "id"))
     blockwise = large.groupBy("key", "i", "j").applyInPandas(lambda x: _compare_block(x, percent), "a long, b long")

@@ -174,3 +174,16 @@ def test_tasks_stay_small_when_all_vectors_share_a_cell(spark, monkeypatch):
 def test_codewords_grow_with_the_vectors():
     assert embedding_links.codewords(1000) == 12
     assert all(n / embedding_links.codewords(n) ** 2 <= embedding_links.BLOCK for n in (10**6, 10**8, 10**9))
+
+
+def test_only_outsiders_of_a_large_bucket_visit_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    rows = [(1, i, 0 if i < 2000 else i) for i in range(2003)] + [(2, i, i % 300) for i in range(300)]
+    dealt = near_duplicates._in_blocks(spark.createDataFrame(rows, "key long, id long, component long")).toPandas()
+    assert len(dealt[dealt.key == 1]) == 2000 + 3 * (1 + 40)
+    met = set()
+    for _, x in dealt.groupby(["key", "i", "j"]):
+        left, right = x[x.own == x.i.iat[0]], x[x.own == x.j.iat[0]]
+        met |= {(x.key.iat[0], *sorted((a, b))) for a, ca in zip(left.id, left.component) for b, cb in zip(right.id, right.component) if ca != cb}
+    wanted = {(k, a, b) for k, a, ca in rows for l, b, cb in rows if k == l and a < b and ca != cb}
+    assert met == wanted
