@@ -29,10 +29,6 @@ def _students(spark: SparkSession, root: str) -> DataFrame:
                           read_table(spark, root, "unlabelled_students"))
 
 
-def _docs(spark: SparkSession, root: str) -> DataFrame:
-    return X.documents(read_table(spark, root, "counsellor_notes"))
-
-
 def _rows(spark: SparkSession, root: str) -> DataFrame:
     return S.distinct_rows(read_table(spark, root, "attendance_log"))
 
