@@ -10,6 +10,7 @@ words are joined with their values, so they match exact copies alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -105,12 +106,10 @@ def window_key(hashes: Column, flags: Column, start: Column, length: Column) ->
         exact_key(hashes, start, length))
 
 
-def _window_keys(texts: DataFrame, length: int, *keep: str) -> DataFrame:
-    """``keep..., position, key`` of every window of ``length`` words, from ``hashes`` and ``flags``."""
-    n = F.lit(length)
-    return texts.select(*keep, F.posexplode(F.transform(
-        _starts(F.col("hashes.exact"), n),
-        lambda i: window_key(F.col("hashes"), F.col("flags"), i, n))).alias("position", "key"))
+def _windows(words: Column, lengths: list[int], window: Callable[[Column, Column], Column]) -> Column:
+    """``window`` of start and length for every run of one of the ``lengths`` in ``words``."""
+    of_length = lambda n: F.transform(_starts(words, n), lambda i: window(i, n))
+    return F.flatten(F.array(*[F.coalesce(of_length(F.lit(n)), F.array()) for n in lengths]))
 
 
 def _hashed_texts(texts: DataFrame) -> DataFrame:
@@ -189,18 +188,19 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, coverage: float =
     fit = F.broadcast if size <= BROADCAST_BYTES else lambda df: df
 
     # Templates alone are cheap to compare; values are looked at only in the documents that share one.
-    keys = items.select("length", F.explode("templates").alias("key")).distinct()
+    keys = items.select(F.explode("templates").alias("key")).distinct()
     if not lengths:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, coverage double")
     plain = docs.select("doc_id", word_hashes(words_of(template(marked(F.col("text"))))).alias("hashes"))
-    hits = [plain.select("doc_id", F.explode(F.transform(
-        _starts(F.col("hashes"), F.lit(n)), lambda i: template_key(F.col("hashes"), i, F.lit(n)))).alias("key")).join(
-        fit(keys.where(F.col("length") == n).select("key")), "key", "left_semi").select("doc_id") for n in lengths]
-    suspects = stage(reduce(DataFrame.unionByName, hits).distinct(), "suspects")
+    hits = plain.select("doc_id", F.explode(_windows(
+        F.col("hashes"), lengths, lambda i, n: template_key(F.col("hashes"), i, n))).alias("key"))
+    suspects = stage(hits.join(fit(keys), "key", "left_semi").select("doc_id").distinct(), "suspects")
 
     texts = _hashed_texts(docs.join(suspects, "doc_id", "left_semi")).withColumn("words", words_of(F.col("marked")))
-    found = reduce(DataFrame.unionByName, [
-        _window_keys(texts, n, "doc_id", "words").join(fit(items.where(F.col("length") == n).drop("templates")), "key") for n in lengths])
+    window = lambda i, n: F.struct(n.alias("length"), (i - 1).alias("position"), window_key(
+        F.col("hashes"), F.col("flags"), i, n).alias("key"))
+    found = texts.select("doc_id", "words", F.explode(_windows(F.col("hashes.exact"), lengths, window)).alias("window"))
+    found = found.select("doc_id", "words", "window.*").join(fit(items.drop("templates")), ["length", "key"])
     slots = _slots(F.slice("words", F.col("position") + 1, F.col("length")), "#@~")
     found = found.withColumn("slots", F.when(F.col("exact"), F.col("asked")).otherwise(slots)).withColumn(
         "pairs", F.arrays_zip("asked", "slots")).drop("words")

@@ -15,7 +15,7 @@ leaves in different components are compared further.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import words
 from cohortlens.llm.components import connected_components
+from cohortlens.llm.skew import join_spread
 from cohortlens.llm.staging import stage
 from cohortlens.sources.tables import read_table
 
@@ -128,6 +129,12 @@ def _likely(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series, pe
     return estimate_similarity(unpack(a), unpack(b), size_a.to_numpy(float), size_b.to_numpy(float)) >= lowest_rate(percent)
 
 
+def _with_both(pairs: DataFrame, side: Callable[[str], DataFrame]) -> DataFrame:
+    """Join what ``side`` gives for columns ``a`` and ``b``; one document may be in very many pairs."""
+    return join_spread(join_spread(pairs, side("a"), "a", "b"), side("b"), "b", "a", pairs.groupBy("b").agg(
+        F.count(F.lit(1)).alias("n")))
+
+
 def likely_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs ``a, b`` whose sketches allow the wanted similarity."""
     side = lambda c: sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"sketch_{c}"),
@@ -138,13 +145,13 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFra
             if len(x):
                 yield x.loc[_likely(x.sketch_a, x.sketch_b, x.size_a, x.size_b, percent), ["a", "b"]]
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(keep, "a long, b long")
+    return _with_both(pairs, side).mapInPandas(keep, "a long, b long")
 
 
 def confirmed_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs whose full shingle sets reach the wanted similarity."""
     side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select(
+    both = _with_both(pairs, side).select(
         "a", "b", (F.size("set_a") + F.size("set_b")).alias("total"),
         F.size(F.array_intersect("set_a", "set_b")).alias("common"))
     return both.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
@@ -154,9 +161,9 @@ def _central_pairs(members: DataFrame) -> DataFrame:
     """Pair each member of a bucket with the member that shares most buckets with others."""
     weight = members.groupBy("id").agg(F.sum("n").alias("weight"))
     centre = (members.join(weight, "id").groupBy("key")
-              .agg(F.max(F.struct("weight", (-F.col("id")).alias("low"))).alias("top"))
-              .select("key", (-F.col("top.low")).alias("centre")))
-    return members.join(centre, "key").where("id != centre").select(
+              .agg(F.max(F.struct("weight", (-F.col("id")).alias("low"))).alias("top"), F.count(F.lit(1)).alias("n"))
+              .select("key", "n", (-F.col("top.low")).alias("centre")))
+    return join_spread(members.select("key", "id"), centre.drop("n"), "key", "id", centre).where("id != centre").select(
         F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
 
@@ -208,10 +215,10 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     sizes = rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
         F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"))
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    sizes = sizes.select("key", F.col("main.component").alias("main"), blocks(F.col("all") - F.col("main.n")).alias("outer"),
+    sizes = sizes.select("key", F.col("all").alias("n"), F.col("main.component").alias("main"), blocks(F.col("all") - F.col("main.n")).alias("outer"),
                          blocks(F.col("main.n")).alias("inner"))
     inside, place = F.col("component") == F.col("main"), F.xxhash64("id")
-    return (rows.join(sizes, "key")
+    return (join_spread(rows, sizes.drop("n"), "key", "id", sizes)
             .withColumn("own", F.when(inside, F.col("outer") + F.pmod(place, "inner")).otherwise(F.pmod(place, "outer")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)))
             .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
@@ -223,9 +230,9 @@ def _split_links(members: DataFrame, component: DataFrame, sketches: DataFrame,
     """Further links inside buckets whose members still lie in different components."""
     rows = members.join(component.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", "n", F.coalesce("component", "id").alias("component"))
-    mixed = rows.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where(
-        "lo != hi").select("key")
-    rows = stage(rows.join(mixed, "key"), "open-buckets")
+    mixed = rows.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                    F.count(F.lit(1)).alias("n")).where("lo != hi")
+    rows = stage(join_spread(rows, mixed.select("key"), "key", "id", mixed), "open-buckets")
 
     small = rows.where(F.col("n") <= JOIN_BUCKET)
     joined = small.alias("x").join(small.alias("y"), "key").where(
@@ -256,7 +263,7 @@ def group_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     keys = chosen.select(F.col("doc_id").alias("id"), F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stage(keys.join(shared, "key"), "buckets")
+    members = stage(join_spread(keys, shared, "key", "id", shared), "buckets")
     sets = stage(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
                  .dropDuplicates(["doc_id"]).mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "sets")
 

@@ -199,12 +199,13 @@ def encode_texts(cache: PieceCache, texts: pa.Array) -> tuple[np.ndarray, np.nda
     return np.concatenate(runs), np.array([len(r) for r in runs], np.int64)
 
 
-def write_blocks(docs: DataFrame, path: str, tokenizer: str) -> None:
+def write_blocks(docs: DataFrame, path: str, tokenizer: str, seed: int | None = None) -> None:
     """Write the ids of ``doc_id, text`` in ascending order of id as blocks below ``path``.
 
     ``tokenizer`` is a byte-level BPE file of the tokenizers library. Each
     document ends with id 0; a null text has only that. Rows without an id come
     first, rows that repeat an id follow each other. An empty table gives no block.
+    With a ``seed``, the rows come in random order instead, so that copies of a document lie apart.
     """
     definition = docs.sparkSession.sparkContext.broadcast(open(tokenizer, encoding="utf-8").read())
 
@@ -236,8 +237,12 @@ def write_blocks(docs: DataFrame, path: str, tokenizer: str) -> None:
         if held:
             yield block()
 
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
-    (ordered.sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if seed is None:
+        ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    else:
+        ordered = docs.withColumn("place", F.rand(seed)).repartitionByRange("place").sortWithinPartitions("place")
+    (ordered.select("doc_id", "text", F.spark_partition_id().alias("part"))
      .mapInArrow(encode, BLOCK).write.parquet(path))
 
 
@@ -269,11 +274,14 @@ def token_digests(blocks: DataFrame) -> DataFrame:
         digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def tokenize_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Write the documents' ids as blocks in the shared folder, and read the digests back."""
+def tokenize_documents(docs: DataFrame, tokenizer: str | None = None, seed: int | None = None) -> DataFrame:
+    """Write the documents' ids as blocks in the shared folder, and read the digests back.
+
+    They come in ascending order of id, or with a ``seed`` in random order.
+    """
     spark = docs.sparkSession
     path = f"{checkpoint_dir(spark)}/token-blocks-{uuid.uuid4().hex}"
-    write_blocks(docs, path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    write_blocks(docs, path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), seed)
     return token_digests(read_blocks(spark, path))
 
 

@@ -206,6 +206,15 @@ def test_questions_of_values_are_found_as_exact_copies(spark, question):
     assert {r.doc_id for r in contamination.contaminated_pairs(docs, benchmark).collect()} == {1, 3, 4}
 
 
+def test_questions_of_all_lengths_are_found_together(spark):
+    questions = [" ".join(f"q{n}x{i}".translate(str.maketrans("0123456789", "abcdefghij")) for i in range(n)) for n in range(1, 13)]
+    filler = "and then some other plain words"
+    docs = spark.createDataFrame([(n, f"{filler} {q} {filler}") for n, q in enumerate(questions)] + [(99, filler), (98, "and")], DOCS)
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    got = [(r.doc_id, r.item_id, r.coverage) for r in contamination.contaminated_pairs(docs, benchmark).collect()]
+    assert sorted(got) == [(n, n, 1.0) for n in range(len(questions))]
+
+
 def test_names_that_open_a_sentence_may_change(spark):
     question = ("Tom has 12 red marbles. Anna has 7 more marbles than Tom. Ben has twice as many as Anna. "
                 "How many marbles does Ben have?")
@@ -234,6 +243,16 @@ def test_token_blocks_hold_the_tokenizer_ids(spark, tmp_path):
     assert token_blocks.token_digests(token_blocks.read_blocks(spark, str(tmp_path / "none"))).count() == 0
 
 
+def test_shuffled_blocks_hold_the_same_documents(spark):
+    rows = [(i, f"text number {i}") for i in range(300) for _ in range(2)]
+    docs = spark.createDataFrame(rows, DOCS)
+    plain, mixed = (sorted(token_blocks.tokenize_documents(docs, seed=seed).collect(), key=lambda r: r.start) for seed in (None, 5))
+    content = lambda rows: sorted((r.doc_id, r.n_tokens, r.ids_crc32) for r in rows)
+    assert content(plain) == content(mixed)
+    assert all(b.start == a.start + a.n_tokens for a, b in zip(mixed, mixed[1:]))
+    assert sum(a.doc_id == b.doc_id for a, b in zip(mixed, mixed[1:])) < 10
+
+
 def test_piece_counts_match_the_tokenizer(spark, sf0001):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     tokenizer = SentencePieceProcessor(model_file=path)

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from cohortlens.llm import embedding_links, near_duplicates, passages
+from cohortlens.llm import embedding_links, near_duplicates, passages, skew
+from cohortlens.llm.components import connected_components
 
 DOCS = "doc_id long, text string"
 
@@ -48,10 +49,11 @@ def lowest_reachable(ids, linked):
     return low
 
 
-@pytest.mark.parametrize("join_bucket, percent", [(64, 85), (1, 85), (64, 80), (1, 80)])
-def test_near_duplicates_match_all_pairs(spark, monkeypatch, join_bucket, percent):
-    # With the smaller limit, every open bucket is compared in blocks.
+@pytest.mark.parametrize("join_bucket, key_rows, percent", [(64, 100_000, 85), (1, 2, 85), (64, 2, 80), (1, 100_000, 80)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, join_bucket, key_rows, percent):
+    # With the smaller limits, every open bucket is compared in blocks, and rows that share a key are dealt to several tasks.
     monkeypatch.setattr(near_duplicates, "JOIN_BUCKET", join_bucket)
+    monkeypatch.setattr(skew, "KEY_ROWS", key_rows)
     rows = invented_documents(1)
     sets = {i: shingles(t) for i, t in rows}
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
@@ -62,6 +64,26 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, join_bucket, percen
         (i, len(s), low[i], low[i] == i) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("key_rows", [1, 7, 100_000])
+def test_components_of_hubs_and_chains(spark, monkeypatch, key_rows):
+    monkeypatch.setattr(skew, "KEY_ROWS", key_rows)
+    rng = random.Random(3)
+    edges = [(50, i) for i in range(51, 90)] + [(i, i + 1) for i in range(100, 130)] + [(120, 70), (7, 7), (None, 3), (51, 50)]
+    edges += [(rng.randrange(200, 300), rng.randrange(200, 300)) for _ in range(60)]
+    got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    real = [(a, b) for a, b in edges if a is not None and a != b]
+    assert sorted(map(tuple, got)) == sorted(lowest_reachable({i for e in real for i in e}, real).items())
+
+
+def test_rows_of_a_frequent_key_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "KEY_ROWS", 10)
+    rows = spark.createDataFrame([(1, i) for i in range(95)] + [(2, 1), (3, 1)], "k long, v long")
+    facts = spark.createDataFrame([(1, "a"), (2, "b"), (4, "c")], "k long, fact string")
+    joined = skew.join_spread(rows, facts, "k", "v")
+    assert joined.columns == ["k", "v", "fact"]
+    assert sorted(map(tuple, joined.collect())) == [(1, i, "a") for i in range(95)] + [(2, 1, "b")]
+
+
 def test_estimated_similarity_is_close():
     rng = np.random.default_rng(0)
     pool = rng.integers(0, 2**63, 3000, dtype=np.uint64)
