@@ -19,7 +19,8 @@ from cohortlens.sources.tables import read_table
 
 #: Overlap of word shingles, in percent, from which documents count as near-duplicates.
 NEAR_PERCENT = 80
-
+#: Seed of the order in which documents are packed; the mix repeats some, and copies should lie apart.
+ORDER_SEED = 17
 
 #: Columns that the stages read; every other column of the documents passes through untouched.
 READ = ("doc_id", "text", "lang", "source")
@@ -63,7 +64,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def packed_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Write the token ids as packed blocks; returns place, number and checksum of each document's ids."""
-    return token_blocks.tokenize_documents(docs)
+    return token_blocks.tokenize_documents(docs, seed=ORDER_SEED)
 
 
 STAGES = [
