@@ -131,8 +131,9 @@ def _likely(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series, pe
 
 def _with_both(pairs: DataFrame, side: Callable[[str], DataFrame]) -> DataFrame:
     """Join what ``side`` gives for columns ``a`` and ``b``; one document may be in very many pairs."""
-    return join_spread(join_spread(pairs, side("a"), "a", "b"), side("b"), "b", "a", pairs.groupBy("b").agg(
-        F.count(F.lit(1)).alias("n")))
+    pairs = stage(pairs, "pairs")  # read three times
+    uses = pairs.groupBy("b").agg(F.count(F.lit(1)).alias("n"))
+    return join_spread(join_spread(pairs, side("a"), "a", "b"), side("b"), "b", "a", uses)
 
 
 def likely_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -262,7 +263,7 @@ def group_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     chosen = usable.join(classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
     keys = chosen.select(F.col("doc_id").alias("id"), F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stage(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-keys")
     members = stage(join_spread(keys, shared, "key", "id", shared), "buckets")
     sets = stage(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
                  .dropDuplicates(["doc_id"]).mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "sets")
