@@ -96,6 +96,18 @@ def test_chunked_positions_match_single_chunk(spark):
     assert S.run_table(big).first() == S.run_table(small).first()
 
 
+def test_long_log_is_dealt_once_to_more_tasks(spark):
+    """Steps in the order of a series keep the partitions of its rows, and more rows get more of them."""
+    log = spark.range(400).selectExpr("id as log_id", "concat('s', id % 40) as student_id", "1 as semester", "int(id) as week",
+                                      "'a' as subject", "0.5 as attendance_pct", "timestamp'2024-01-01' as recorded_at")
+    rows = S.series_rows(log, task_rows=20)
+    plan = S.index_series(rows)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("chunk" in line and ", 20)" in line for line in shuffles)
+    assert not any("log_id" in line for line in shuffles)
+    assert S.series_positions(S.index_series(rows)).where("series_length = 10 and position between 0 and 9").count() == 400
+
+
 def test_series_edges(spark):
     one = S.index_series(series_table(spark, [0.8]))
     f = S.position_features(one).first()
