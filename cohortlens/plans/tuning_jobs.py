@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import decisions as D
+from cohortlens.operators import many_fits as M
 from cohortlens.plans.learners import (CLASSES, FITS_AT_ONCE, KEY, LABEL, FittedModel, Preset, fit, fit_folds,
-                                       record_matrix, with_class_weights)
+                                       fit_rows, record_matrix, with_class_weights)
 from cohortlens.plans.record_jobs import assign_folds, output_dir
 
 ROUNDS = "fold int, rounds_run int, best_round int, validation_logloss double"
@@ -58,6 +59,30 @@ def staged_losses(model: FittedModel, held: DataFrame) -> np.ndarray:
     return np.array([r.loss for r in curve.orderBy("round").collect()])
 
 
+def losses_of_folds(held: DataFrame, models: list[M.PackedModel]) -> list[np.ndarray]:
+    """Mean log loss after every round for the model of each fold, on the rows of ``held`` outside its fold."""
+    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = [m.opened() for m in models]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            fold, label = (batch.column(c).to_numpy() for c in ("fold", "label"))
+            for f, parts in enumerate(opened):
+                own = fold != f
+                bins, truth, loss = M.places(x[own], models[f].cuts), label[own], []
+                for scores in zip(*[M.boosted_scores(p, bins) for p in parts]):
+                    chance = 1 / (1 + np.exp(-np.stack(scores)))
+                    right = chance[truth, np.arange(len(truth))] / chance.sum(axis=0)
+                    loss.append(-np.log(np.maximum(right, 1e-15)).sum())
+                yield pa.RecordBatch.from_pydict({"model": np.full(len(loss), f), "round": np.arange(len(loss)), "loss": np.array(loss),
+                                                  "n": np.full(len(loss), len(truth))})
+
+    curve = fit_rows(held).mapInArrow(losses, "model long, round long, loss double, n long").groupBy("model", "round").agg(
+        (F.sum("loss") / F.sum("n")).alias("loss")).orderBy("model", "round").collect()
+    return [np.array([r.loss for r in curve if r.model == f]) for f in range(len(models))]
+
+
 def stop_early(losses: np.ndarray, patience: int) -> tuple[int, int, float]:
     """Rounds run, best round (both from 1) and its loss, if training ends ``patience`` rounds after the best."""
     best = 0
@@ -78,6 +103,14 @@ def rounds_per_fold(data: DataFrame, preset: Preset, patience: int, folds: int)
     rows = data.join(assign_folds(data.select(KEY, LABEL), folds).select(KEY, "fold"), KEY).join(
         assign_folds(data.select(KEY, LABEL), INNER_FOLDS, INNER_SEED).select(KEY, F.col("fold").alias("inner")), KEY).persist()
 
+    seen = rows.where("inner > 0")
+    n = seen.count()
+    if 0 < n <= M.FIT_ROWS:
+        fitted = M.fit_all(fit_rows(seen), n, [M.Fit("rounds", f, preset) for f in range(folds)])
+        curves = losses_of_folds(rows.where("inner = 0"), [fitted["rounds", f] for f in range(folds)])
+        rows.unpersist()
+        return [(f, *stop_early(c, patience)) for f, c in enumerate(curves)]
+
     def one(f: int) -> tuple[int, int, int, float]:
         train = rows.where(F.col("fold") != f)
         model = fit(with_class_weights(train.where("inner > 0").select(KEY, LABEL, "fv")), preset)
