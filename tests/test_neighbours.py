@@ -31,6 +31,16 @@ def test_neighbours_equal_all_pairs(spark, monkeypatch, block):
         assert sorted(map(tuple, got)) == plain_nearest(queries, data, 5)
 
 
+def test_cells_stay_small_and_find_the_same_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 25)
+    rng = np.random.default_rng(5)
+    rows = [(f"s{i}", [float(x) for x in rng.normal(size=3)]) for i in range(390)] + [(f"t{i}", [1.0, 1.0, 1.0]) for i in range(10)]
+    points = np.array([p for _, p in rows])
+    assert np.bincount(neighbours.cells(points, *neighbours.cut_tree(points, 4))).max() <= 35
+    frame = spark.createDataFrame(rows, "id string, point array<double>")
+    assert sorted(map(tuple, neighbours.nearest(frame, frame, 5).collect())) == plain_nearest(rows, rows, 5)
+
+
 def test_similar_students(spark, sf001):
     got = neighbour_jobs.similar_students(spark, sf001).toPandas()
     new = spark.read.parquet(f"{sf001}/unlabelled_students.parquet").select("student_id").distinct().count()
