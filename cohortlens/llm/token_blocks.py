@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortlens.llm import words
+from cohortlens.llm import staging, words
 from cohortlens.session import checkpoint_dir
 from cohortlens.sources.tables import read_table
 
@@ -242,8 +242,8 @@ def write_blocks(docs: DataFrame, path: str, tokenizer: str, seed: int | None =
         ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     else:
         ordered = docs.withColumn("place", F.rand(seed)).repartitionByRange("place").sortWithinPartitions("place")
-    (ordered.select("doc_id", "text", F.spark_partition_id().alias("part"))
-     .mapInArrow(encode, BLOCK).write.parquet(path))
+    rows = ordered.select("doc_id", "text", F.spark_partition_id().alias("part"))
+    staging.write(rows.mapInArrow(encode, BLOCK), path)
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -251,9 +251,9 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     blocks = spark.read.schema(BLOCK).parquet(path)
     ids = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n)
     parts = blocks.groupBy("part").agg(F.sum(ids).alias("ids"))
-    # One row for each written partition.
+    # One row for each written partition: sent to the blocks, so that these stay where they are read.
     before = parts.select("part", (F.sum("ids").over(Window.orderBy("part")) - F.col("ids")).alias("before"))
-    return blocks.join(before, "part").withColumn("start", F.col("before") + F.col("offset")).drop("before")
+    return blocks.join(F.broadcast(before), "part").withColumn("start", F.col("before") + F.col("offset")).drop("before")
 
 
 def token_digests(blocks: DataFrame) -> DataFrame:

@@ -243,6 +243,20 @@ def test_token_blocks_hold_the_tokenizer_ids(spark, tmp_path):
     assert token_blocks.token_digests(token_blocks.read_blocks(spark, str(tmp_path / "none"))).count() == 0
 
 
+def test_blocks_are_not_shuffled_to_find_their_place(spark, tmp_path):
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    token_blocks.write_blocks(docs, str(tmp_path / "blocks"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # as for blocks too large to send
+    try:
+        blocks = token_blocks.read_blocks(spark, str(tmp_path / "blocks"))
+        plan = blocks._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+        assert min(r.start for r in blocks.collect()) == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_shuffled_blocks_hold_the_same_documents(spark):
     rows = [(i, f"text number {i}") for i in range(300) for _ in range(2)]
     docs = spark.createDataFrame(rows, DOCS)
