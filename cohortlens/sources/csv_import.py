@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from functools import reduce
 
@@ -12,12 +13,19 @@ from pyspark.sql.types import StringType, StructType
 from cohortlens.sources.tables import read_csv, table_path
 
 
-def column_profile(table: DataFrame, name: str) -> DataFrame:
+#: Values whose first count one task holds; a larger table is dealt to as many tasks as that takes.
+TASK_VALUES = 4_000_000
+
+
+def column_profile(table: DataFrame, name: str, task_values: int = TASK_VALUES) -> DataFrame:
     """Rows, missing and distinct values of every column, and the characters of string columns.
 
     Values meet as ``(column, value)`` pairs, so that all columns take one pass
-    and none needs a task of its own.
+    and none needs a task of its own. A well compressed file holds more rows than
+    a task can count the values of, so the rows are dealt anew.
     """
+    tasks = math.ceil(table.count() * len(table.columns) / task_values)
+    table = table.repartition(tasks) if tasks > 1 else table
     text = {f.name: isinstance(f.dataType, StringType) for f in table.schema}
     values = F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.md5(F.col(f"`{c}`").cast("string")).alias("value"),

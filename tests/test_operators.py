@@ -13,6 +13,7 @@ from cohortlens.operators import records as R
 from cohortlens.operators import series as S
 from cohortlens.operators import text as X
 from cohortlens.plans.record_jobs import assign_folds, class_weight_table
+from cohortlens.sources.csv_import import column_profile
 
 
 def approx(a, b, tol=1e-6):
@@ -220,3 +221,12 @@ def test_tfidf_idf_values(spark):
     assert approx(idf_one, 1.405465)
     n = math.sqrt(1 + idf_one ** 2)
     assert approx(w[("d1", "both")], 1 / n) and approx(w[("d1", "one")], idf_one / n) and approx(w[("d2", "both")], 1.0)
+
+
+def test_profile_of_a_long_table_is_counted_in_more_tasks(spark, tmp_path):
+    spark.range(0, 1000, 1, 1).select("id", (F.col("id") % 7).cast("string").alias("name")).write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    few, many = column_profile(table, "t"), column_profile(table, "t", task_values=200)
+    assert "RoundRobinPartitioning(10)" in many._jdf.queryExecution().executedPlan().toString()
+    assert sorted(many.collect()) == sorted(few.collect())
+    assert {r.column_name: r.distinct_values for r in many.collect()} == {"id": 1000, "name": 7}
