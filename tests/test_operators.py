@@ -223,6 +223,13 @@ def test_tfidf_idf_values(spark):
     assert approx(w[("d1", "both")], 1 / n) and approx(w[("d1", "one")], idf_one / n) and approx(w[("d2", "both")], 1.0)
 
 
+def test_long_texts_are_dealt_to_more_tasks_with_the_same_terms(spark):
+    docs = spark.range(40).select(F.concat(F.lit("s"), F.col("id")).alias("student_id"), F.lit("late again and late").alias("notes"))
+    few, many = X.ngram_terms(docs, ["and"]), X.ngram_terms(docs, ["and"], task_chars=76)
+    assert many.rdd.getNumPartitions() == 10     # 40 texts of 19 characters
+    assert sorted(many.collect()) == sorted(few.collect())
+
+
 def test_profile_of_a_long_table_is_counted_in_more_tasks(spark, tmp_path):
     spark.range(0, 1000, 1, 1).select("id", (F.col("id") % 7).cast("string").alias("name")).write.parquet(str(tmp_path / "t"))
     table = spark.read.parquet(str(tmp_path / "t"))
